@@ -217,7 +217,8 @@ def adhoc_contracts(t) -> DataFrame:
 
 def adhoc_submission(t) -> DataFrame:
     """WAC submission rows of requested accounts."""
-    return semi(wac_submission(t), requested_codes(t), "cust_acct_id").distinct()
+    rows = wac_submission(t)
+    return semi(rows, requested_codes(t), "cust_acct_id").select(rows.columns).distinct()
 
 
 __all__ = ["held_contracts", "held_lead_list", "program_account_list", "main_lead_assignment",
