@@ -60,41 +60,49 @@ def _finish(m, t, p, la, lb):
 
 
 def score_matrix(left: list[str], right: list[str], row_block: int = 256) -> np.ndarray:
-    """Scores of every (left, right) pair as a len(left) x len(right) array."""
+    """Scores of every (left, right) pair as a len(left) x len(right) array.
+
+    Left rows are taken shortest first and right columns longest first, so at
+    each character position the pairs where both strings still have a
+    character form one rectangle of the block; the transposition count only
+    touches that rectangle.
+    """
     out = np.zeros((len(left), len(right)), dtype=np.float64)
     if not left or not right:
         return out
     vocab = _vocab(left, right)
     pad = len(vocab)  # padding symbol: counts column that is always zero
-    b_codes, b_ranks, b_counts, lb = _encode(right, vocab)
-    b_codes_safe = np.where(b_codes < 0, pad, b_codes)
-    # Process left rows in length order so each slice only loops over the positions it has.
+    cols = np.argsort([-len(s) for s in right], kind="stable")
+    b_codes, b_ranks, b_counts, lb = _encode([right[i] for i in cols], vocab)
+    b_codes = np.where(b_codes < 0, pad, b_codes)
+    b_counts_t = np.ascontiguousarray(b_counts.T)  # symbol x column
+    b_present = b_counts.any(axis=0)
+    inside_b = [int(np.count_nonzero(lb > p)) for p in range(int(lb.max()) + 1)]
     order = np.argsort([len(s) for s in left], kind="stable")
     for start in range(0, len(left), row_block):
         idx = order[start:start + row_block]
-        chunk = [left[i] for i in idx]
-        a_codes, a_ranks, a_counts, la = _encode(chunk, vocab)
-        a_codes_safe = np.where(a_codes < 0, pad, a_codes)
-        m = np.zeros((len(chunk), len(right)), dtype=np.int32)
-        for k in range(len(vocab)):
-            m += np.minimum(a_counts[:, k][:, None], b_counts[:, k][None, :])
+        a_codes, a_ranks, a_counts, la = _encode([left[i] for i in idx], vocab)
+        a_codes = np.where(a_codes < 0, pad, a_codes)
+        a_counts_t = np.ascontiguousarray(a_counts.T)
+        m = np.zeros((len(idx), len(right)), dtype=np.int32)
+        for k in np.flatnonzero(a_counts.any(axis=0) & b_present):
+            m += np.minimum(a_counts_t[k][:, None], b_counts_t[k][None, :])
         t = np.zeros_like(m)
+        for p in range(min(int(la.max()), int(lb.max()))):
+            r0, c1 = int(np.searchsorted(la, p, side="right")), inside_b[p]
+            ca, cb = a_codes[r0:, p], b_codes[:c1, p]
+            a_ok = a_ranks[r0:, p][:, None] <= b_counts_t[ca, :c1]
+            b_ok = b_ranks[:c1, p][None, :] <= a_counts[r0:][:, cb]
+            t[r0:, :c1] += a_ok & b_ok & (ca[:, None] != cb[None, :])
         prefix = np.zeros_like(m)
         still = np.ones(m.shape, dtype=bool)
-        span = min(int(la.max()), int(lb.max()))
-        for p in range(span):
-            ca, ra = a_codes_safe[:, p], a_ranks[:, p]
-            cb, rb = b_codes_safe[:, p], b_ranks[:, p]
+        for p in range(min(PREFIX_CAP, a_codes.shape[1], b_codes.shape[1])):
             inside = (p < la)[:, None] & (p < lb)[None, :]
-            a_ok = ra[:, None] <= b_counts[:, ca].T
-            b_ok = rb[None, :] <= a_counts[:, cb]
-            same = ca[:, None] == cb[None, :]
-            t += inside & a_ok & b_ok & ~same
-            if p < PREFIX_CAP:
-                still &= inside & same
-                prefix += still
-        out[idx, :] = _finish(m.astype(np.float64), t.astype(np.float64), prefix.astype(np.float64),
-                              la[:, None].astype(np.float64), lb[None, :].astype(np.float64))
+            still &= inside & (a_codes[:, p][:, None] == b_codes[:, p][None, :])
+            prefix += still
+        scores = _finish(m.astype(np.float64), t.astype(np.float64), prefix.astype(np.float64),
+                         la[:, None].astype(np.float64), lb[None, :].astype(np.float64))
+        out[idx[:, None], cols[None, :]] = scores
     return out
 
 

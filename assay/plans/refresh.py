@@ -3,13 +3,17 @@
 Coding updates run first and the updated account master (with main leads
 assigned) is written once; every later report reads that table.  Each report
 replaces its own table (a full refresh, never an append) and is published as a
-view of the same name.  The result is one row per report with its row count,
-read back from the written tables.
+view of the same name.  The reports read only the source tables and the
+written master, never each other, so once the master is in place they are
+submitted as concurrent Spark jobs (``parallel_jobs`` at a time): a small
+report no longer leaves the cluster idle while it waits its turn.  The result
+is one row per report with its row count, read back from the written tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +84,7 @@ DATED = {"termed_holders", "termed_entities", "termed_account_counts", "roster_t
 
 
 def refresh_reports(spark: SparkSession, t, out_root: str, as_of: dt.date | None = None,
-                    reports: list[str] | None = None) -> DataFrame:
+                    reports: list[str] | None = None, parallel_jobs: int = 8) -> DataFrame:
     """Write every report under ``out_root/<name>`` and publish a view per report."""
     out_root = out_root.rstrip("/")
     master_path = f"{out_root}/account_master"
@@ -89,17 +93,20 @@ def refresh_reports(spark: SparkSession, t, out_root: str, as_of: dt.date | None
     coded.write.mode("overwrite").parquet(master_path)
     source = t.with_tables(accounts=spark.read.parquet(master_path))
     # The coding step itself is reported against the master as it was before the update.
-    written = []
-    for name, build in REPORT_ORDER:
-        if reports is not None and name not in reports:
-            continue
+    chosen = [(name, build) for name, build in REPORT_ORDER if reports is None or name in reports]
+
+    def write_report(item) -> tuple[str, str]:
+        name, build = item
         inputs = t if name in ("apply_programme_coding", "completed_coding_lookup") else source
         frame = build(inputs, as_of=as_of) if name in DATED else build(inputs)
         path = f"{out_root}/{name}"
         frame.write.mode("overwrite").parquet(path)
-        table = spark.read.parquet(path)
-        table.createOrReplaceTempView(name)
-        written.append((name, path))
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        written = list(pool.map(write_report, chosen))
+    for name, path in written:
+        spark.read.parquet(path).createOrReplaceTempView(name)
     counts = None
     for position, (name, path) in enumerate(written):
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
