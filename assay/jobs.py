@@ -47,6 +47,10 @@ def pharmacy_pays_bill(spark, base_dir) -> DataFrame:
     return audits.pharmacy_pays_bill(_t(spark, base_dir))
 
 
+def retail_exception_list(spark, base_dir) -> DataFrame:
+    return audits.retail_exception_list(_t(spark, base_dir))
+
+
 def channel_mismatch(spark, base_dir) -> DataFrame:
     return audits.channel_mismatch(_t(spark, base_dir))
 
@@ -55,14 +59,26 @@ def multi_chain_entities(spark, base_dir) -> DataFrame:
     return audits.multi_chain_entities(_t(spark, base_dir))
 
 
+def multi_chain_pairs(spark, base_dir) -> DataFrame:
+    return audits.multi_chain_pairs(_t(spark, base_dir))
+
+
 def multi_group_entities(spark, base_dir) -> DataFrame:
     return audits.multi_group_entities(_t(spark, base_dir))
 
 
+def multi_group_pairs(spark, base_dir) -> DataFrame:
+    return audits.multi_group_pairs(_t(spark, base_dir))
+
+
 def duplicate_generics_accounts(spark, base_dir) -> DataFrame:
     return audits.duplicate_generics_accounts(_t(spark, base_dir))
 
 
+def generics_duplicate_ids(spark, base_dir) -> DataFrame:
+    return audits.generics_duplicate_ids(_t(spark, base_dir))
+
+
 def confirm_accounts(spark, base_dir) -> DataFrame:
     return audits.confirm_accounts(_t(spark, base_dir))
 
@@ -83,6 +99,10 @@ def apply_programme_coding(spark, base_dir) -> DataFrame:
     return audits.apply_programme_coding(_t(spark, base_dir))
 
 
+def completed_coding_lookup(spark, base_dir) -> DataFrame:
+    return audits.completed_coding_lookup(_t(spark, base_dir))
+
+
 def coding_audit(spark, base_dir) -> DataFrame:
     return audits.coding_audit(_t(spark, base_dir))
 
