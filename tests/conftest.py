@@ -11,11 +11,11 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from assay.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from assay.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="assay-tests-")
     session = build_session("local[4]", "assay-tests", shuffle_partitions=8,
                             extra_conf={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
