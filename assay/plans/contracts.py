@@ -56,7 +56,7 @@ def held_contracts(t) -> DataFrame:
 
 def held_lead_list(t, held: DataFrame | None = None) -> DataFrame:
     """Distinct (lead id, name, type) among held contracts with a lead id."""
-    held = held if held is not None else held_contracts(t)
+    held = held if held is not None else t.derived("held_contracts", held_contracts)
     return held.where(F.col("cntrct_lead_id").isNotNull()).select(
         "cntrct_lead_id", F.col("lead_name").alias("cntrct_lead_name"),
         F.col("lead_type").alias("cntrct_lead_type")).distinct()
@@ -78,9 +78,10 @@ def main_lead_assignment(t, tie_breaker: bool = True) -> DataFrame:
     sources: with ``tie_breaker`` the smaller lead id wins, otherwise the job
     fails.
     """
-    pairs = held_contracts(t).where(F.col("cntrct_lead_id").isin(list(MAIN_LEADS))) \
+    pairs = t.derived("held_contracts", held_contracts).where(F.col("cntrct_lead_id").isin(list(MAIN_LEADS))) \
         .select("cust_acct_id", F.col("cntrct_lead_id").alias("main_lead")).distinct()
-    pairs = semi(pairs, program_account_list(t).select("cust_acct_id"), "cust_acct_id")
+    programme = t.derived("program_account_list", program_account_list).select("cust_acct_id")
+    pairs = semi(pairs, programme, "cust_acct_id")
     order = F.col("main_lead") if tie_breaker else None
     if order is None:
         return one_row_per_key(pairs, ["cust_acct_id"], None, fail_on_duplicates=True)
@@ -108,7 +109,7 @@ def eligible_leads(t, excluded_lead: str = EXCLUDED_LEAD) -> DataFrame:
 
 def _lead_pairs(t, program: str) -> DataFrame:
     """Eligible rows A joined to eligible rows B of the same lead (the source joins the list twice)."""
-    rows = eligible_leads(t).where(F.col("program") == program)
+    rows = t.derived("eligible_leads", eligible_leads).where(F.col("program") == program)
     a = rows.select(F.col("lead").alias("lead"), F.col("lead_name").alias("lead_name"))
     b = rows.select(F.col("lead").alias("__b_lead"), F.col("pvp_flag").alias("__b_pvp_flag"),
                     F.col("expansion").alias("__b_expansion"))
@@ -157,7 +158,7 @@ def _missing_detail() -> list:
 
 def missing_wac_contracts(t) -> DataFrame:
     """Distinct WAC pairs not held, with live account detail."""
-    pairs = _not_held(expected_wac_pairs(t), held_contracts(t))
+    pairs = _not_held(t.derived("expected_wac_pairs", expected_wac_pairs), t.derived("held_contracts", held_contracts))
     master = t.accounts.where(is_live()).drop("entity_type")
     return pairs.join(master, "cust_acct_id").select(
         "cust_acct_id", *_missing_detail(), "lead", "lead_name", "phs_340b_id",
@@ -166,7 +167,7 @@ def missing_wac_contracts(t) -> DataFrame:
 
 def missing_phs_contracts(t) -> DataFrame:
     """PHS pairs not held, with active account detail; repeated pairs stay."""
-    pairs = _not_held(expected_phs_pairs(t), held_contracts(t))
+    pairs = _not_held(t.derived("expected_phs_pairs", expected_phs_pairs), t.derived("held_contracts", held_contracts))
     master = t.accounts.where(is_active()).drop("entity_type")
     return pairs.join(master, "cust_acct_id").select(
         "cust_acct_id", *_missing_detail(), "lead", "lead_name", "phs_340b_id", "expansion_entity", "entity_type",
@@ -175,7 +176,8 @@ def missing_phs_contracts(t) -> DataFrame:
 
 def wac_submission(t) -> DataFrame:
     """Submission rows adding the missing WAC contracts, with the fixed submission codes."""
-    missing = missing_wac_contracts(t).select("cust_acct_id", "lead", "sales_curmth", "hrsa_term_date")
+    missing = t.derived("missing_wac_contracts", missing_wac_contracts) \
+        .select("cust_acct_id", "lead", "sales_curmth", "hrsa_term_date")
     leads = t.leads.select("lead", F.col("lead_name").alias("__lead_name"))
     master = t.accounts.select("cust_acct_id", "cust_acct_name")
     joined = missing.join(leads, "lead").join(master, "cust_acct_id")
@@ -189,8 +191,8 @@ def wac_submission(t) -> DataFrame:
 
 def phs_submission(t) -> DataFrame:
     """Submission rows adding the missing PHS contracts with each lead's priority and preference."""
-    missing = missing_phs_contracts(t).select("cust_acct_id", "lead", "phs_340b_id", "sales_curmth",
-                                              "hrsa_start_date", "hrsa_term_date")
+    missing = t.derived("missing_phs_contracts", missing_phs_contracts).select(
+        "cust_acct_id", "lead", "phs_340b_id", "sales_curmth", "hrsa_start_date", "hrsa_term_date")
     leads = t.leads.select("lead", F.col("lead_name").alias("__lead_name"), "dmem_prio", "dmem_pref")
     master = t.accounts.select("cust_acct_id", "cust_acct_name", "national_grp_cd")
     joined = missing.join(leads, "lead").join(master, "cust_acct_id")
@@ -205,8 +207,9 @@ def requested_codes(t) -> DataFrame:
 
 def adhoc_contracts(t) -> DataFrame:
     """Held contracts of requested accounts, with the lead lookup's name where known."""
-    held = held_contracts(t).select("cust_acct_id", "cntrct_lead_id", F.col("lead_name").alias("held_lead_name"),
-                                    "lead_type", "markup_cont", "cont_prefd")
+    held = t.derived("held_contracts", held_contracts).select(
+        "cust_acct_id", "cntrct_lead_id", F.col("lead_name").alias("held_lead_name"), "lead_type", "markup_cont",
+        "cont_prefd")
     master = t.accounts.select("cust_acct_id", "cust_acct_name")
     lookup = t.leads.select(F.col("lead").alias("__lead"), F.col("lead_name").alias("lookup_lead_name"))
     joined = requested_codes(t).join(held, "cust_acct_id").join(master, "cust_acct_id")
@@ -217,7 +220,7 @@ def adhoc_contracts(t) -> DataFrame:
 
 def adhoc_submission(t) -> DataFrame:
     """WAC submission rows of requested accounts."""
-    rows = wac_submission(t)
+    rows = t.derived("wac_submission", wac_submission)
     return semi(rows, requested_codes(t), "cust_acct_id").select(rows.columns).distinct()
 
 

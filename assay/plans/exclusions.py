@@ -38,7 +38,7 @@ LISTED_DENY = ("7", "77", "125", "293", "452", "526")
 def _partner_held(t) -> DataFrame:
     """Held contracts of a programme-partner lead (lead lookup's apexus is yes)."""
     partner = t.leads.where(F.upper(F.col("apexus")) == "YES").select(F.col("lead").alias("cntrct_lead_id"))
-    held = held_contracts(t)
+    held = t.derived("held_contracts", held_contracts)
     listed = held_lead_list(t, held).select("cntrct_lead_id")
     return semi(semi(held, partner, "cntrct_lead_id"), listed, "cntrct_lead_id").select("cust_acct_id")
 
@@ -46,7 +46,7 @@ def _partner_held(t) -> DataFrame:
 def _partner_holders(t) -> DataFrame:
     a = t.accounts.where(F.col("acct_classification").isin(list(PHS_CLASSES))
                          & ~F.col("cust_chn_id").isin(list(HOLDER_EXCLUDED_CHAINS)) & is_active())
-    a = semi(a, program_account_list(t).select("cust_acct_id"), "cust_acct_id")
+    a = semi(a, t.derived("program_account_list", program_account_list).select("cust_acct_id"), "cust_acct_id")
     return semi(a, _partner_held(t), "cust_acct_id")
 
 
@@ -73,7 +73,7 @@ def termed_holders(t, as_of: dt.date | None = None) -> DataFrame:
 def override_leads(t) -> DataFrame:
     """Held override-list leads of active accounts in the watched chains."""
     overrides = t.ref_list("override_lead").select(F.col("code").alias("cntrct_lead_id"))
-    held = held_contracts(t)
+    held = t.derived("held_contracts", held_contracts)
     names = held_lead_list(t, held).select("cntrct_lead_id", "cntrct_lead_name")
     master = t.accounts.where(is_active() & F.col("cust_chn_id").isin(list(OVERRIDE_CHAINS))) \
         .select("cust_acct_id", "cust_acct_name", "status", "cust_chn_id")
@@ -88,14 +88,14 @@ def c34_leads(t) -> DataFrame:
     master = t.accounts.where((F.col("mnc") == "C34") & (F.col("cust_chn_id") != "989") & is_active()) \
         .select("cust_acct_id", "cust_acct_name", "mnc")
     leads = t.leads.select(F.col("lead").alias("cntrct_lead_id"))
-    joined = master.join(held_contracts(t).select("cust_acct_id", "cntrct_lead_id"), "cust_acct_id") \
-        .join(leads, "cntrct_lead_id")
+    held = t.derived("held_contracts", held_contracts).select("cust_acct_id", "cntrct_lead_id")
+    joined = master.join(held, "cust_acct_id").join(leads, "cntrct_lead_id")
     return joined.select("cust_acct_id", "cust_acct_name", "cntrct_lead_id", "mnc")
 
 
 def program_leads(t) -> DataFrame:
     """Distinct distributor-programme holdings of active accounts, plus the individual programme leads."""
-    held = held_contracts(t)
+    held = t.derived("held_contracts", held_contracts)
     names = held_lead_list(t, held)
     master = t.accounts.where(is_active()).select("cust_acct_id", "cust_acct_name", "sales_curmth",
                                                   "acct_classification", "national_grp_cd", "cust_chn_id",
@@ -167,8 +167,8 @@ def expansion_mismatch(t) -> DataFrame:
     leads = t.leads.select(F.col("lead").alias("cntrct_lead_id"), F.col("lead").alias("__lead"),
                            F.col("lead_name").alias("__lead_name"), F.col("expansion").alias("expansion_lead"),
                            "apexus")
-    joined = held_contracts(t).select("cust_acct_id", "cntrct_lead_id").join(master, "cust_acct_id") \
-        .join(leads, "cntrct_lead_id")
+    held = t.derived("held_contracts", held_contracts).select("cust_acct_id", "cntrct_lead_id")
+    joined = held.join(master, "cust_acct_id").join(leads, "cntrct_lead_id")
     lead_exp, acct_exp = F.col("expansion_lead"), F.col("expansion_account")
     arm_lead_no = ((lead_exp == "N") & (acct_exp == "Y") & F.col("acct_classification").isin(list(PHS_CLASSES))
                    & (F.upper(F.col("apexus")) == "NO") & is_active())

@@ -3,11 +3,16 @@
 Coding updates run first and the updated account master (with main leads
 assigned) is written once; every later report reads that table.  Each report
 replaces its own table (a full refresh, never an append) and is published as a
-view of the same name.  The reports read only the source tables and the
-written master, never each other, so once the master is in place they are
-submitted as concurrent Spark jobs (``parallel_jobs`` at a time): a small
-report no longer leaves the cluster idle while it waits its turn.  The result
-is one row per report with its row count, read back from the written tables.
+view of the same name.
+
+Reports are grouped in levels.  A report reads only the source tables, the
+written master and reports of earlier levels, so the reports of one level are
+submitted as concurrent Spark jobs (``parallel_jobs`` at a time).  Reports
+that others build on (held contracts, expected pairs, missing contracts) are
+handed to the next levels as the tables just written, so the joins behind
+them run once per refresh instead of once per report that needs them.  The
+result is one row per report with its location and the row count read back
+from the written table.
 """
 
 from __future__ import annotations
@@ -81,6 +86,20 @@ REPORT_ORDER = [
     ("roster_totals", roster.roster_totals),
 ]
 DATED = {"termed_holders", "termed_entities", "termed_account_counts", "roster_totals"}
+# Level of each report that reads another report; every other report is level 0.
+LEVELS = {
+    "held_lead_list": 1, "main_lead_assignment": 1, "expected_wac_pairs": 1, "expected_phs_pairs": 1,
+    "adhoc_contracts": 1, "uncoded_holders": 1, "termed_holders": 1, "override_leads": 1, "c34_leads": 1,
+    "program_leads": 1, "program_violations": 1, "program_violation_summary": 1, "listed_leads": 1,
+    "expansion_mismatch": 1,
+    "missing_wac_contracts": 2, "missing_phs_contracts": 2,
+    "wac_submission": 3, "phs_submission": 3,
+    "adhoc_submission": 4,
+}
+# Reports that later levels read back as tables.
+SHARED = {"held_contracts", "program_account_list", "eligible_leads", "expected_wac_pairs", "expected_phs_pairs",
+          "missing_wac_contracts", "missing_phs_contracts", "wac_submission"}
+CODING = ("apply_programme_coding", "completed_coding_lookup")
 
 
 def refresh_reports(spark: SparkSession, t, out_root: str, as_of: dt.date | None = None,
@@ -94,23 +113,23 @@ def refresh_reports(spark: SparkSession, t, out_root: str, as_of: dt.date | None
     source = t.with_tables(accounts=spark.read.parquet(master_path))
     # The coding step itself is reported against the master as it was before the update.
     chosen = [(name, build) for name, build in REPORT_ORDER if reports is None or name in reports]
+    done: dict[str, tuple[str, int]] = {}
 
-    def write_report(item) -> tuple[str, str]:
+    def write_report(item, inputs) -> tuple[str, tuple[str, int]]:
         name, build = item
-        inputs = t if name in ("apply_programme_coding", "completed_coding_lookup") else source
+        inputs = t if name in CODING else inputs
         frame = build(inputs, as_of=as_of) if name in DATED else build(inputs)
         path = f"{out_root}/{name}"
         frame.write.mode("overwrite").parquet(path)
-        return name, path
+        table = spark.read.parquet(path)
+        table.createOrReplaceTempView(name)
+        return name, (path, table.count())
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-        written = list(pool.map(write_report, chosen))
-    for name, path in written:
-        spark.read.parquet(path).createOrReplaceTempView(name)
-    counts = None
-    for position, (name, path) in enumerate(written):
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(position).alias("position"), F.lit(name).alias("report"), F.lit(path).alias("location"),
-            "row_count")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+        for level in sorted({LEVELS.get(name, 0) for name, _ in chosen}):
+            shared = {name: spark.read.parquet(path) for name, (path, _) in done.items() if name in SHARED}
+            inputs = source.with_tables(**shared)
+            batch = [item for item in chosen if LEVELS.get(item[0], 0) == level]
+            done.update(pool.map(lambda item: write_report(item, inputs), batch))
+    rows = [(position, name, *done[name]) for position, (name, _) in enumerate(chosen)]
+    return spark.createDataFrame(rows, "position int, report string, location string, row_count bigint")

@@ -50,6 +50,16 @@ class Tables:
         merged.update(frames)
         return Tables(self.spark, self.base, self.catalog_db, merged)
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A report other reports build on: the table given under ``name`` if any, else ``build(self)``.
+
+        The report refresh writes such shared reports once and hands them back
+        as tables, so the reports that follow read them instead of recomputing
+        the same joins.
+        """
+        frame = self._frames.get(name)
+        return frame if frame is not None else build(self)
+
     def ref_list(self, list_name: str) -> DataFrame:
         """Rows of one uploaded list from ``ref_lists`` (filter reaches the scan)."""
         return self.table("ref_lists").where(F.col("list_name") == F.lit(list_name))
