@@ -268,6 +268,10 @@ def layer_reconciliation(spark, base_dir) -> DataFrame:
     return reconcile.layer_reconciliation(_t(spark, base_dir))
 
 
+def reconciliation_report(spark, base_dir) -> DataFrame:
+    return reconcile.reconciliation_report(_t(spark, base_dir))
+
+
 def fact_control_totals(spark, base_dir) -> DataFrame:
     return reconcile.fact_control_totals(_t(spark, base_dir))
 
