@@ -84,7 +84,11 @@ def best_matches(left: DataFrame, left_col: str, right: DataFrame, right_col: st
     right_side = right_reps.select(
         F.explode(F.sequence(F.lit(0), F.lit(n_left_blocks - 1))).alias("lb"), rb.alias("rb"),
         F.lit(1).alias("side"), F.col("right_clean").alias("clean"), F.col("right_name").alias("name"))
-    per_block = left_side.unionByName(right_side).groupBy("lb", "rb").applyInPandas(_score_block, BLOCK_RESULT)
+    # Scoring is CPU-bound while the rows are few bytes, so adaptive execution would merge the
+    # shuffle into a handful of tasks; a repartition with an explicit count keeps one task per
+    # block pair and already clusters the rows the way the grouping needs them.
+    cells = left_side.unionByName(right_side).repartition(n_left_blocks * n_right_blocks, "lb", "rb")
+    per_block = cells.groupBy("lb", "rb").applyInPandas(_score_block, BLOCK_RESULT)
     best = per_block.groupBy("left_clean").agg(
         F.min_by(F.struct("right_name", "right_clean", "jaro_winkler"),
                  F.struct((-F.col("jaro_winkler")).alias("s"), F.col("right_name").alias("n"))).alias("b"))
