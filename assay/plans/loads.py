@@ -1,8 +1,9 @@
 """Batch loads of the account layers with audit records, and caller SQL steps.
 
-``load_account_layers`` writes bronze, quarantine, silver and gold from the
-landing lines, each to a new location under ``root``, and records one audit row
-per layer step (also when a step fails).  ``account_activity_steps`` shows the
+``load_account_layers`` writes bronze from the landing lines, then quarantine,
+silver and gold each from the table written before it, each to a new location
+under ``root``, and records one audit row per layer step (also when a step
+fails).  ``account_activity_steps`` shows the
 load-statement mechanism: ordered statements with bound parameters over
 published views.
 """
@@ -33,29 +34,50 @@ def _load(audit: LoadAudit, frame: DataFrame, path: str, source_count) -> DataFr
 
 def load_account_layers(spark: SparkSession, t, root: str, job_id: str = "batch", run_id: str = "run-1",
                         context: dict[str, str] | None = None) -> DataFrame:
-    """Load landing -> bronze -> silver (+ quarantine) -> gold and return this run's audit rows."""
+    """Load landing -> bronze -> silver (+ quarantine) -> gold and return this run's audit rows.
+
+    Each layer is built from the table the previous step wrote, not recomputed from
+    the landing lines, so every layer's work is done once.  Silver keeps the line
+    provenance (arrival time, line number) the gold load orders changes by.
+    """
     root = root.rstrip("/")
     records: list[LoadAudit] = []
     ids = {"job_id": F.lit(job_id), "run_id": F.lit(run_id)}
-    landing = pipeline.landing_lines(t, pipeline.INCREMENTAL_PIPELINE)
+    written: dict[str, DataFrame] = {}
+    landing_rows: list[int] = []
+
+    def landing_count() -> int:
+        if not landing_rows:
+            landing_rows.append(pipeline.landing_lines(t, pipeline.INCREMENTAL_PIPELINE).count())
+        return landing_rows[0]
+
+    def layer_inputs():
+        shared = {}
+        if "bronze.accounts" in written:
+            shared["bronze_lines"] = written["bronze.accounts"]
+        if "silver.accounts" in written:
+            shared["silver_rows"] = written["silver.accounts"]
+        return t.with_tables(**shared)
+
     stages = [
-        ("landing_feed", "bronze.accounts", "bronze", lambda: pipeline.bronze_lines(t).withColumns(ids),
-         lambda: landing.count()),
+        ("landing_feed", "bronze.accounts", "bronze",
+         lambda: pipeline.bronze_lines(t).withColumns(ids), landing_count),
         ("bronze.accounts", "silver.accounts_invalid", "silver",
-         lambda: pipeline.silver_quarantine(t).withColumns(ids), lambda: landing.count()),
-        ("bronze.accounts", "silver.accounts", "silver", lambda: pipeline.bronze_to_silver(t).withColumns(ids),
-         lambda: landing.count()),
+         lambda: pipeline.silver_quarantine(layer_inputs()).withColumns(ids),
+         lambda: written["bronze.accounts"].count()),
+        ("bronze.accounts", "silver.accounts", "silver",
+         lambda: pipeline.silver_rows(layer_inputs()).withColumns(ids),
+         lambda: written["bronze.accounts"].count()),
         ("silver.accounts", "gold.accounts", "gold",
-         lambda: pipeline.silver_to_gold_upsert(t, **(context or {})), None),
+         lambda: pipeline.silver_to_gold_upsert(layer_inputs(), **(context or {})),
+         lambda: written["silver.accounts"].count()),
     ]
     try:
         for source, target, layer, build, source_count in stages:
             audit = LoadAudit(source_table=source, target_table=target, layer=layer, job_id=job_id, run_id=run_id,
                               process_name="acct_master", pipeline_name=pipeline.INCREMENTAL_PIPELINE)
             records.append(audit)
-            if source_count is None:
-                source_count = lambda: spark.read.parquet(f"{root}/silver.accounts").count()
-            _load(audit, build(), f"{root}/{target}", source_count)
+            written[target] = _load(audit, build(), f"{root}/{target}", source_count)
     finally:
         append_audit(spark, records, f"{root}/load_audit")
     return spark.read.parquet(f"{root}/load_audit").where(F.col("run_id") == run_id)

@@ -38,7 +38,8 @@ def bronze_lines(t, pipeline: str = INCREMENTAL_PIPELINE) -> DataFrame:
 
 
 def checked_bronze(t, rules=ACCOUNT_FEED_RULES) -> DataFrame:
-    return check_quality(bronze_lines(t), rules)
+    """Bronze rows with quality status; a written bronze table given as ``bronze_lines`` is used as is."""
+    return check_quality(t.derived("bronze_lines", bronze_lines), rules)
 
 
 def silver_rows(t, rules=ACCOUNT_FEED_RULES) -> DataFrame:
@@ -73,7 +74,7 @@ def _change_order():
 def silver_to_gold_upsert(t, business_unit: str = "pharma", segment_name: str = "340b",
                           source_system_name: str = "account_feed") -> DataFrame:
     """Gold account table: latest change per trimmed id wins, deletes remove the account."""
-    silver = silver_rows(t)
+    silver = t.derived("silver_rows", silver_rows)
     gold = upsert(silver, key=F.trim(F.col("cust_acct_id")), order=_change_order(),
                   op=F.upper(F.col("change_type")), values=VALUE_COLUMNS)
     return gold.select(*VALUE_COLUMNS, F.lit(business_unit).alias("business_unit"),
