@@ -2,8 +2,9 @@
 
 Silver: bronze is read as a stream; each micro-batch is checked, its invalid
 lines go to the quarantine table, its valid lines are deduplicated (earliest
-line wins) against the batch and against silver, fingerprinted, and written
-with ``_commit_version`` = batch id.  Silver is therefore also the change
+line wins) within the batch and against earlier silver batches through a
+one-column row key, fingerprinted, and written with ``_commit_version`` =
+batch id.  Silver is therefore also the change
 table the gold load consumes.
 
 Gold: reads only silver versions after the last consumed one (partition
@@ -14,9 +15,7 @@ it twice over the same changes gives the same table.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.operators.changes import upsert
@@ -29,8 +28,21 @@ BUSINESS_COLUMNS = ["change_type", "cust_acct_id", "cust_acct_name", "status", "
 ORDER_COLUMNS = ["file_arrived_at", "input_file_name", "line_no"]
 
 
-def _exists(path: str) -> bool:
-    return os.path.exists(path.replace("file:", "")) if not path.startswith(("s3", "gs", "abfs", "hdfs")) else True
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves its scheme."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def row_key(columns: list[str]) -> Column:
+    """Exact identity of a row's values as one short column: SHA-256 of their JSON object.
+
+    JSON keeps the column names, so values cannot shift between columns, and a
+    null is told apart from the text 'null'.  Silver stores it, so a new batch
+    is deduplicated against earlier ones by reading one column, not all of them.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
 
 
 def load_silver(spark: SparkSession, bronze_path: str, silver_path: str, quarantine_path: str, checkpoint: str,
@@ -47,15 +59,11 @@ def load_silver(spark: SparkSession, bronze_path: str, silver_path: str, quarant
             valid, invalid = split_valid(checked)
             invalid.drop("record_load_time").withColumns({"job_id": F.lit(job_id), "run_id": F.lit(run_id)}) \
                 .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-            distinct = dedupe(valid, BUSINESS_COLUMNS, [F.col(c) for c in ORDER_COLUMNS], ORDER_COLUMNS)
-            if _exists(silver_path):
-                seen = spark.read.parquet(silver_path).where(F.col("batch_id") != batch_id) \
-                    .select(*BUSINESS_COLUMNS)
-                cond = [distinct[c].eqNullSafe(seen[c]) for c in BUSINESS_COLUMNS]
-                joined = cond[0]
-                for c in cond[1:]:
-                    joined = joined & c
-                distinct = distinct.join(seen, joined, "left_anti")
+            distinct = dedupe(valid, BUSINESS_COLUMNS, [F.col(c) for c in ORDER_COLUMNS], ORDER_COLUMNS) \
+                .withColumn("row_key", row_key(BUSINESS_COLUMNS))
+            if _exists(spark, silver_path):
+                seen = spark.read.parquet(silver_path).where(F.col("batch_id") != batch_id).select("row_key")
+                distinct = distinct.join(seen, "row_key", "left_anti")
             rows = distinct.withColumns({"record_hash": fingerprint(BUSINESS_COLUMNS),
                                          "_commit_version": F.lit(batch_id).cast("long"),
                                          "job_id": F.lit(job_id), "run_id": F.lit(run_id)}).persist()

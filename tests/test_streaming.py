@@ -96,3 +96,22 @@ def test_empty_delivery_keeps_previous_snapshot(spark, workdir):
     rows = active_snapshot(spark, f"{workdir}/bronze", f"{workdir}/deliveries")
     active = sorted(r.cust_acct_name for r in rows.where("is_active").collect())
     assert active == ["New", "Two"] and rows.count() == 3
+
+
+def test_silver_skips_rows_seen_in_earlier_batches(spark, workdir):
+    landing, bronze = f"{workdir}/landing", f"{workdir}/bronze"
+    silver, quarantine = f"{workdir}/silver", f"{workdir}/quarantine"
+    write_file(landing, "f/1.csv", [line(2, "I", "000001", "Alpha", "2024-01-01"),
+                                    line(3, "I", "000002", "Beta", "2024-01-01")], 1_700_000_000)
+    ingest_files(spark, landing, bronze, f"{workdir}/c1", SCHEMA, "job", "run-1", relative_to=landing)
+    load_silver(spark, bronze, silver, quarantine, f"{workdir}/c2", "job", "run-1")
+    # The same change delivered again in a later file, beside one that differs only in its amount.
+    write_file(landing, "f/2.csv", [line(7, "I", "000001", "Alpha", "2024-01-01"),
+                                    line(8, "I", "000002", "Beta", "2024-01-01", amount="11.00")], 1_700_100_000)
+    ingest_files(spark, landing, bronze, f"{workdir}/c1", SCHEMA, "job", "run-2", relative_to=landing)
+    second = load_silver(spark, bronze, silver, quarantine, f"{workdir}/c2", "job", "run-2")
+    assert (second.source_count, second.target_count) == (2, 1)
+    rows = spark.read.parquet(silver)
+    assert rows.count() == 3 and rows.select("row_key").distinct().count() == 3
+    kept = rows.where(F.col("cust_acct_id") == "000001").collect()
+    assert len(kept) == 1 and kept[0].input_file_name == "f/1.csv"
