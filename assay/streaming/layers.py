@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from assay.operators.changes import upsert
 from assay.operators.quality import ACCOUNT_FEED_RULES, check_quality, dedupe, fingerprint, split_valid
 from assay.operators.steps import run_steps
+from assay.sources.files import path_exists
 from assay.streaming.audit import LoadAudit, append_audit
 
 BUSINESS_COLUMNS = ["change_type", "cust_acct_id", "cust_acct_name", "status", "acct_classification", "cust_chn_id",
@@ -28,13 +29,6 @@ BUSINESS_COLUMNS = ["change_type", "cust_acct_id", "cust_acct_name", "status", "
 ORDER_COLUMNS = ["file_arrived_at", "input_file_name", "line_no"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the Hadoop file system that serves its scheme."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def row_key(columns: list[str]) -> Column:
     """Exact identity of a row's values as one short column: SHA-256 of their JSON object.
 
@@ -61,7 +55,7 @@ def load_silver(spark: SparkSession, bronze_path: str, silver_path: str, quarant
                 .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
             distinct = dedupe(valid, BUSINESS_COLUMNS, [F.col(c) for c in ORDER_COLUMNS], ORDER_COLUMNS) \
                 .withColumn("row_key", row_key(BUSINESS_COLUMNS))
-            if _exists(spark, silver_path):
+            if path_exists(spark, silver_path):
                 seen = spark.read.parquet(silver_path).where(F.col("batch_id") != batch_id).select("row_key")
                 distinct = distinct.join(seen, "row_key", "left_anti")
             rows = distinct.withColumns({"record_hash": fingerprint(BUSINESS_COLUMNS),

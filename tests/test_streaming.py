@@ -115,3 +115,21 @@ def test_silver_skips_rows_seen_in_earlier_batches(spark, workdir):
     assert rows.count() == 3 and rows.select("row_key").distinct().count() == 3
     kept = rows.where(F.col("cust_acct_id") == "000001").collect()
     assert len(kept) == 1 and kept[0].input_file_name == "f/1.csv"
+
+
+def test_landing_schema_is_pinned_on_the_first_run(spark, workdir):
+    landing, bronze, ckpt, pinned = f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/ckpt", f"{workdir}/schema"
+    write_file(landing, "acct_feed/day=2024-01-01/hr=01/a.csv", [line(2, "I", "000001", "Alpha", "2024-01-01")],
+               1_700_000_000)
+    first = ingest_files(spark, landing, bronze, ckpt, None, "job", "run-1", relative_to=landing,
+                         schema_path=pinned)
+    assert first.target_count == 1
+    rows = read_bronze(spark, bronze)
+    assert "day" not in rows.columns and rows.first().cust_acct_id == "000001"
+    write_file(landing, "acct_feed/day=2024-01-02/hr=01/b.csv", [line(2, "U", "000001", "Alpha B", "2024-01-02")],
+               1_700_100_000)
+    # A different schema offered later is ignored: the pinned one stays.
+    second = ingest_files(spark, landing, bronze, ckpt, SCHEMA, "job", "run-2", relative_to=landing,
+                          schema_path=pinned)
+    assert second.target_count == 1
+    assert dict(read_bronze(spark, bronze).dtypes)["line_no"] == "string"
