@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.operators.changes import upsert
-from assay.operators.quality import ACCOUNT_FEED_RULES, check_quality, dedupe, fingerprint, split_valid
+from assay.operators.quality import (ACCOUNT_FEED_RULES, INVALID, check_quality, dedupe, fingerprint,
+                                     split_valid)
 from assay.operators.steps import run_steps
 from assay.sources.files import path_exists
 from assay.streaming.audit import LoadAudit, append_audit
@@ -65,8 +66,9 @@ def load_silver(spark: SparkSession, bronze_path: str, silver_path: str, quarant
             if steps:
                 rows.createOrReplaceTempView("bronze_temp_table")
                 run_steps(spark, steps, {"run_id": run_id, "job_id": job_id})
-            counts["read"] += checked.count()
-            counts["invalid"] += invalid.count()
+            tally = checked.agg(F.count(F.lit(1)), F.count_if(F.col("dq_record_status") == INVALID)).first()
+            counts["read"] += int(tally[0])
+            counts["invalid"] += int(tally[1])
             counts["written"] += rows.count()
             rows.unpersist()
         finally:
