@@ -326,7 +326,7 @@ def snapshot_change_rows(spark, base_dir) -> DataFrame:
 
 
 def account_history_scd2(spark, base_dir) -> DataFrame:
-    return pipeline.account_history_scd2(_t(spark, base_dir))
+    return loads.load_account_dimension(spark, _t(spark, base_dir), scratch_dir(spark, "dimension"))
 
 
 def run_sql_steps(spark, base_dir) -> DataFrame:

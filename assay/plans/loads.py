@@ -10,6 +10,8 @@ published views.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +85,17 @@ def load_account_layers(spark: SparkSession, t, root: str, job_id: str = "batch"
     return spark.read.parquet(f"{root}/load_audit").where(F.col("run_id") == run_id)
 
 
+def load_account_dimension(spark: SparkSession, t, root: str) -> DataFrame:
+    """Write the type-2 account dimension to a new location under ``root`` and read it back.
+
+    Every load gets its own folder, so a reader of an earlier load is never
+    overwritten under its feet; callers point the table at the returned data.
+    """
+    path = f"{root.rstrip('/')}/account_dimension/load={uuid.uuid4().hex}"
+    pipeline.account_history_scd2(t).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 ACTIVITY_STEPS = [
     "CREATE OR REPLACE TEMP VIEW live_holdings AS "
     "SELECT h.cust_acct_id, h.cntrct_lead_id FROM holdings h JOIN accounts a ON h.cust_acct_id = a.cust_acct_id "

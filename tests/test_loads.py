@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from assay.plans import pipeline
-from assay.plans.loads import load_account_layers
+from assay.plans.loads import load_account_dimension, load_account_layers
 from assay.sources import Tables
 
 
@@ -39,3 +39,13 @@ def test_layers_and_audit(spark, data_root, tmp_path, folder):
     assert rows(read("silver.accounts_invalid"), quarantine.columns) == rows(quarantine, quarantine.columns)
     assert rows(read("silver.accounts"), silver.columns) == rows(silver, silver.columns)
     assert rows(read("gold.accounts"), gold.columns) == rows(gold, gold.columns)
+
+
+def test_each_dimension_load_gets_a_new_location(spark, data_root, tmp_path):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    first = load_account_dimension(spark, t, str(tmp_path))
+    second = load_account_dimension(spark, t, str(tmp_path))
+    folders = lambda df: {os.path.dirname(f) for f in df.inputFiles()}
+    assert folders(first).isdisjoint(folders(second))
+    want = pipeline.account_history_scd2(t)
+    assert rows(first, want.columns) == rows(second, want.columns) == rows(want, want.columns)
