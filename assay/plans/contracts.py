@@ -130,20 +130,32 @@ def expected_wac_pairs(t, accept_true: bool = True) -> DataFrame:
     return pairs.select("cust_acct_id", "lead", "lead_name", "entity_type")
 
 
+def _tagged(df: DataFrame, prefix: str, by_kind: dict[str, str]) -> DataFrame:
+    """One row per (kind, value) of ``df``'s row: ``<prefix>kind`` and ``<prefix>value`` columns."""
+    tags = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(column).alias("value"))
+                               for kind, column in by_kind.items()])).alias("__tag")
+    return df.select("*", tags).select(*df.columns, F.col("__tag.kind").alias(f"{prefix}kind"),
+                                      F.col("__tag.value").alias(f"{prefix}value"))
+
+
 def expected_phs_pairs(t) -> DataFrame:
     """Account-lead pairs PHS accounts should hold: expansion status or flag matches the lead.
 
-    The OR condition is split into two disjoint equi-join arms so neither
-    needs a nested-loop join.
+    The OR condition becomes one equi-join on a tagged key: each account and
+    each lead row carries its expansion value (tag ``e``) and its flag value
+    (tag ``f``); a flag match counts only when the expansion values do not
+    also match, so no pair is produced twice.  One join instead of a union of
+    two keeps the later anti join against held contracts, which the optimizer
+    would push into every union arm, to a single scan of the holdings.
     """
     accounts = t.accounts.where(is_live() & F.col("acct_classification").isin(list(PHS_CLASSES))) \
         .select("cust_acct_id", "entity_type", expansion_flag().alias("__exp"), participation_flag().alias("__flag"))
-    leads = _lead_pairs(t, "PHS")
-    by_expansion = join_low_cardinality(accounts, leads, [("__exp", "__b_expansion")])
-    by_flag = join_low_cardinality(accounts, leads, [("__flag", "__b_pvp_flag")],
-                                   residual=~F.coalesce(F.col("__exp") == F.col("__b_expansion"), F.lit(False)))
-    cols = ["cust_acct_id", "lead", "lead_name", F.col("__exp").alias("expansion_entity"), "entity_type"]
-    return by_expansion.select(cols).unionByName(by_flag.select(cols))
+    accounts = _tagged(accounts, "__", {"e": "__exp", "f": "__flag"})
+    leads = _tagged(_lead_pairs(t, "PHS"), "__b_", {"e": "__b_expansion", "f": "__b_pvp_flag"})
+    residual = (F.col("__kind") == F.lit("e")) | ~F.coalesce(F.col("__exp") == F.col("__b_expansion"), F.lit(False))
+    pairs = join_low_cardinality(accounts, leads, [("__kind", "__b_kind"), ("__value", "__b_value")],
+                                 residual=residual)
+    return pairs.select("cust_acct_id", "lead", "lead_name", F.col("__exp").alias("expansion_entity"), "entity_type")
 
 
 def _not_held(pairs: DataFrame, held: DataFrame) -> DataFrame:
