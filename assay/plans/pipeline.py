@@ -108,12 +108,26 @@ def dimension_key_reconciliation(t) -> DataFrame:
                          .otherwise(F.lit("failed")).alias("status"))
 
 
-def _delivery_marks(lines: DataFrame):
-    """Scalar subqueries: file paths of the latest and second-latest delivery by (arrival, path)."""
-    deliveries = lines.select(F.struct("arrived_at", "file_path").alias("d"))
-    latest = deliveries.agg(F.max("d")).scalar()
-    previous = deliveries.where(F.col("d") < latest).agg(F.max("d")).scalar()
-    return latest.getField("file_path"), previous.getField("file_path")
+def _delivery_marks(lines: DataFrame) -> DataFrame:
+    """Rows (file_path, __side): the latest delivery by (arrival, path) as ``new`` and the one
+    before it as ``old`` (absent when there is none).
+
+    Lines are first reduced to distinct deliveries (a partial aggregate, one row
+    per delivered file); the two picks are one-row maxima, the second over the
+    deliveries before the first.  The result has at most two rows, so joining
+    lines to it is a broadcast hash join on file_path.
+    """
+    deliveries = lines.select(F.struct("arrived_at", "file_path").alias("d")).distinct()
+    latest = deliveries.agg(F.max("d").alias("__latest"))
+    earlier = deliveries.join(F.broadcast(latest), F.col("d") < F.col("__latest"))
+    previous = earlier.agg(F.max("d").alias("__previous"))
+    picks = latest.join(F.broadcast(previous), F.col("__previous") < F.col("__latest"), "left")
+    sides = F.explode(F.array(F.struct(F.col("__latest.file_path").alias("file_path"), F.lit("new").alias("side")),
+                              F.struct(F.col("__previous.file_path").alias("file_path"),
+                                       F.lit("old").alias("side"))))
+    return picks.select(sides.alias("m")).select(F.col("m.file_path").alias("file_path"),
+                                                 F.col("m.side").alias("__side")) \
+        .where(F.col("file_path").isNotNull())
 
 
 def snapshot_to_bronze(t) -> DataFrame:
@@ -122,9 +136,10 @@ def snapshot_to_bronze(t) -> DataFrame:
     A delivery with no lines has no rows, so it can never become the latest.
     """
     lines = landing_lines(t, SNAPSHOT_PIPELINE)
-    latest, _ = _delivery_marks(lines)
-    return lines.select(F.col("file_path").alias("input_file_name"), "line_no", *BUSINESS_COLUMNS,
-                        F.coalesce(F.col("file_path") == latest, F.lit(False)).alias("is_active"))
+    latest = _delivery_marks(lines).where(F.col("__side") == "new")
+    marked = lines.join(F.broadcast(latest), "file_path", "left")
+    return marked.select(F.col("file_path").alias("input_file_name"), "line_no", *BUSINESS_COLUMNS,
+                         F.col("__side").isNotNull().alias("is_active"))
 
 
 def snapshot_state(lines: DataFrame) -> DataFrame:
@@ -138,10 +153,8 @@ def snapshot_state(lines: DataFrame) -> DataFrame:
 def snapshot_change_rows(t) -> DataFrame:
     """Change feed between the two latest snapshot deliveries."""
     lines = landing_lines(t, SNAPSHOT_PIPELINE)
-    latest, previous = _delivery_marks(lines)
-    tagged = lines.where((F.col("file_path") == latest) | (F.col("file_path") == previous))
-    tagged = tagged.withColumn("__new", latest).withColumn("__old", previous)
-    new_state = snapshot_state(tagged.where(F.col("file_path") == F.col("__new")))
-    old_state = snapshot_state(tagged.where(F.col("file_path") == F.col("__old")))
+    tagged = lines.join(F.broadcast(_delivery_marks(lines)), "file_path")
+    new_state = snapshot_state(tagged.where(F.col("__side") == "new"))
+    old_state = snapshot_state(tagged.where(F.col("__side") == "old"))
     values = [c for c in VALUE_COLUMNS if c != "cust_acct_id"]
     return diff_snapshots(old_state, new_state, "cust_acct_id", values)
