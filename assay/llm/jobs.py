@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.llm import simhash
+from assay.llm import mixing, resharding, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +20,18 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's 4-word SimHash and the group of documents within 4 bits of each other."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, distance=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def weighted_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of one and a half times the corpus takes, sources weighing 3, 1, 2 in turn."""
+    taken = mixing.copies(_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
+    return taken.select("doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                        "doc.source", "copies")
+
+
+def even_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents moved to 40 shards of near equal bytes, read back from the shards."""
+    placed = resharding.reshard(_table(spark, folder, "documents"), shards=40)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + resharding.OVERHEAD
+    return placed.select("doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+                         F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))

@@ -37,3 +37,22 @@ def settle(df: DataFrame) -> DataFrame:
     """The same rows, written once to the shared checkpoint folder and read from there."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def word_count(text: Column) -> Column:
+    """Number of words in a text; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+
+
+def uniform(key: Column, seed: int) -> Column:
+    """A number strictly between 0 and 1 that depends on the key and the seed alone."""
+    return (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 12).cast("double") + 0.5) * F.lit(2.0 ** -52)
+
+
+def join_small(rows: DataFrame, small: DataFrame, on: Column, how: str = "inner", most: int = 200_000) -> DataFrame:
+    """Join with a settled table that is expected to be small.
+
+    Up to ``most`` rows it is broadcast, so wide rows stay where they are; a
+    larger one is left to Spark's own choice of join.
+    """
+    return rows.join(F.broadcast(small) if small.count() <= most else small, on, how)
