@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.llm import mixing, resharding, simhash
+from assay.llm import lattice, mixing, resharding, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +35,8 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + resharding.OVERHEAD
     return placed.select("doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
                          F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links to others of its label at a cosine of 0.93 or more, and the group they form."""
+    return lattice.near_duplicates(_table(spark, folder, "embeddings"), cosine=0.93)

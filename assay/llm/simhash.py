@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assay.llm.buckets import meet
 from assay.llm.components import connected_components
 from assay.llm.words import settle, word_list
 
@@ -86,12 +87,8 @@ def link_fingerprints(marks: DataFrame, distance: int = 4) -> DataFrame:
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     index = marks.select("id", "fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed]))
                          .alias("bytes", "entry"))
-    shared = index.groupBy("bytes", "entry").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = index.join(shared, ["bytes", "entry"]).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")) \
-        .withColumn("block", F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = blocks.groupBy("bytes", "entry", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")) \
-        .agg(F.collect_list("fingerprint").alias("marks"), F.collect_list("id").alias("ids"))
+    groups = meet(index.withColumn("mark", F.struct("fingerprint", "id")), ["bytes", "entry"], "mark", BLOCK)
+    met = groups.select(F.col("members.fingerprint").alias("marks"), F.col("members.id").alias("ids"))
 
     @F.pandas_udf("array<struct<a:long,b:long>>")
     def edges(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
