@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.llm import lattice, mixing, resharding, simhash
+from assay.llm import language, lattice, mixing, quality, resharding, simhash, suffix_model
+from assay.llm.words import hash_share
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +41,29 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's links to others of its label at a cosine of 0.93 or more, and the group they form."""
     return lattice.near_duplicates(_table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a suffix tree learned from six sevenths of them, beside a unigram model."""
+    docs, held_out = _table(spark, folder, "documents"), hash_share(F.col("doc_id"), 7) == 2
+    return suffix_model.score(docs, ~held_out).withColumn("held_out", held_out) \
+        .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``(doc_id, label)``: the quality labels, without the fifth of the documents held out for testing."""
+    return _table(spark, folder, "labels").where(hash_share(F.col("doc_id"), 5) != 0).select("doc_id", F.col("quality").alias("label"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality, and the decision at 0.3."""
+    scored = quality.score(_table(spark, folder, "documents"), quality_labels(spark, folder))
+    return scored.select("doc.doc_id", (hash_share(F.col("doc.doc_id"), 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from two thirds of those whose language is known."""
+    docs, held_out = _table(spark, folder, "documents"), hash_share(F.col("doc_id"), 3) == 1
+    found = language.identify(docs.select("doc_id", "text"), docs.where(~held_out).select("text", "lang"))
+    return found.select("doc.doc_id", (hash_share(F.col("doc.doc_id"), 3) == 1).alias("held_out"), "lang_pred", "score", "accepted")

@@ -56,3 +56,9 @@ def join_small(rows: DataFrame, small: DataFrame, on: Column, how: str = "inner"
     larger one is left to Spark's own choice of join.
     """
     return rows.join(F.broadcast(small) if small.count() <= most else small, on, how)
+
+
+def draw(rows: DataFrame, most: int, seed: int = 1) -> DataFrame:
+    """About ``most`` of the rows, drawn at random; all of them if there are no more."""
+    n = rows.count()
+    return rows if n <= most else rows.where(F.rand(seed) < most / n)
