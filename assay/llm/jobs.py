@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.llm import language, lattice, mixing, quality, resharding, simhash, suffix_model
+from assay.llm import decontamination, language, lattice, mixing, quality, resharding, simhash, suffix_model
 from assay.llm.words import hash_share
 
 
@@ -67,3 +67,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _table(spark, folder, "documents"), hash_share(F.col("doc_id"), 3) == 1
     found = language.identify(docs.select("doc_id", "text"), docs.where(~held_out).select("text", "lang"))
     return found.select("doc.doc_id", (hash_share(F.col("doc.doc_id"), 3) == 1).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and where it stands."""
+    return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

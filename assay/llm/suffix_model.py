@@ -164,7 +164,7 @@ def grow(counts: DataFrame, least_string: float = LEAST_STRING, least_gain: floa
         .where(F.col("total") >= total * least_string)
     rows = contexts.select("length", "context", "total", "kinds", F.explode_outer("nexts").alias("one")) \
         .select("length", "context", "total", "kinds", "one.next", "one.n")
-    return SuffixTree(rows.toPandas(), least_gain)
+    return SuffixTree(rows.toArrow().to_pandas(), least_gain)
 
 
 def score(docs: DataFrame, learned_from: Column) -> DataFrame:
@@ -180,7 +180,7 @@ def score(docs: DataFrame, learned_from: Column) -> DataFrame:
     counts = settle(count_corpus(docs.where(learned_from)))
     words = counts.where("word is not null").select("word", "n")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.where(F.col("n") >= tokens * LEAST_WORD).toPandas() if tokens else pd.DataFrame({"word": [], "n": []})
+    common = words.where(F.col("n") >= tokens * LEAST_WORD).toArrow().to_pandas() if tokens else pd.DataFrame({"word": [], "n": []})
     shared = spark.sparkContext.broadcast((grow(counts), {bytes(w): float(np.log10(n + 1)) for w, n in zip(common.word, common.n)}))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
