@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.llm import decontamination, language, lattice, mixing, quality, resharding, simhash, suffix_model
+from assay.llm import decontamination, language, lattice, mixing, quality, repeats, resharding, simhash, suffix_model
 from assay.llm.words import hash_share
 
 
@@ -72,3 +72,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and where it stands."""
     return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that stand in more than one document."""
+    return repeats.repeated_passages(_table(spark, folder, "documents"), least_words=50)
