@@ -30,9 +30,9 @@ class QualityRule:
 # Default rules of the account-change feed.
 ACCOUNT_FEED_RULES = (
     QualityRule("id_present", "length(trim(cust_acct_id)) > 0"),
-    QualityRule("amount_numeric", "sales_amt IS NULL OR sales_amt RLIKE '^-?[0-9]+(\\\\.[0-9]+)?$'"),
+    QualityRule("amount_numeric", "sales_amt IS NULL OR sales_amt RLIKE '^-?[0-9]+(\\\\.[0-9]+)?\\\\z'"),
     QualityRule("date_valid",
-                "changed_on RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' AND try_to_date(changed_on, 'yyyy-MM-dd') IS NOT NULL"),
+                "changed_on RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}\\\\z' AND try_to_date(changed_on, 'yyyy-MM-dd') IS NOT NULL"),
 )
 
 

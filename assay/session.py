@@ -7,7 +7,6 @@ the shared folder used for checkpoints and intermediate tables.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,17 +38,10 @@ def build_session(master: str = "local[*]", app_name: str = "assay", shuffle_par
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    The cluster setting wins.  Only when it is unset (local runs, tests) is a
-    fresh folder under the system temporary directory chosen and recorded on
-    the session, so later jobs of the same session share it.
-    """
+    """The folder that the session names in ``spark.checkpoint.dir``; every machine of the cluster must reach it."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        base = os.environ.get("TMPDIR", "/tmp")
-        root = os.path.join(base, f"assay-checkpoints-{uuid.uuid4().hex[:12]}")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("set spark.checkpoint.dir to a shared folder when the session is built")
     spark.sparkContext.setCheckpointDir(root)
     return root
 

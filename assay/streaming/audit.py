@@ -49,7 +49,7 @@ class LoadAudit:
     def finish(self, status: str, error: BaseException | None = None) -> "LoadAudit":
         self.end_time = dt.datetime.now(dt.timezone.utc)
         self.execution_status = status
-        self.error_message = None if error is None else f"{type(error).__name__}: {error}"[:4000]
+        self.error_message = None if error is None else f"{type(error).__name__}: {error}"
         return self
 
     def as_row(self) -> tuple:

@@ -65,7 +65,7 @@ def load_silver(spark: SparkSession, bronze_path: str, silver_path: str, quarant
             rows.write.mode("overwrite").parquet(f"{silver_path}/batch_id={batch_id}")
             if steps:
                 rows.createOrReplaceTempView("bronze_temp_table")
-                run_steps(spark, steps, {"run_id": run_id, "job_id": job_id})
+                run_steps(rows.sparkSession, steps, {"run_id": run_id, "job_id": job_id})  # the view belongs to the batch's session
             tally = checked.agg(F.count(F.lit(1)), F.count_if(F.col("dq_record_status") == INVALID)).first()
             counts["read"] += int(tally[0])
             counts["invalid"] += int(tally[1])
