@@ -12,50 +12,92 @@ first and last row of each task are compared once more among themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from assay.llm.words import settle, word_list
+from assay.llm.words import settle
 
 WINDOW = 16
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+#: A number for each byte value.
+_LETTERS = np.random.default_rng(1).integers(1 << 63, size=256, dtype=np.uint64)
 
 
-def suffixes(words: list[bytes], least_words: int, seen: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+@lru_cache(maxsize=8)
+def _powers(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(size - 1, base, np.uint64))))
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word, A-Z in lower case, from running sums over the letters."""
+    raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower() + b" ", dtype=np.uint8)
+    blank = (raw == 32) | ((raw >= 9) & (raw <= 13))
+    edges = np.flatnonzero(np.diff(blank, prepend=True))  # where words begin and end in turn
+    starts, ends = edges[::2], edges[1::2]
+    size = 1 << len(raw).bit_length()
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LETTERS[raw] * _powers(_BASE, size)[:len(raw)], dtype=np.uint64)))
+    hashes = (sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts]
+    return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_BASE)
+
+
+def minimisers(order: np.ndarray) -> np.ndarray:
+    """Positions that are lowest in at least one run of ``WINDOW`` (a power of two) neighbours."""
+    lowest, step = order, 1
+    while step < WINDOW:
+        lowest, step = np.minimum(lowest[:-step], lowest[step:]), 2 * step
+    highest, step = np.pad(lowest, WINDOW - 1), 1
+    while step < WINDOW:
+        highest, step = np.maximum(highest[:-step], highest[step:]), 2 * step
+    return np.flatnonzero(highest == order)
+
+
+def suffixes(text: str | None, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions of the kept suffixes, the hash of each one's first words, and a byte for each word around those."""
-    n, core, side = len(words), least_words - WINDOW + 1, WINDOW - 1
+    hashes = word_hashes(text)
+    n, core, side = len(hashes), least_words - WINDOW + 1, WINDOW - 1
     if n < least_words:
-        return np.array([], np.int64), np.array([], np.int64), []
-    for word in set(words).difference(seen):
-        seen[word] = xxhash.xxh64_intdigest(word)
-    hashes = np.array([seen[w] for w in words], dtype=np.uint64)
-    powers = np.cumprod(np.full(n, _BASE, dtype=np.uint64))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers, dtype=np.uint64)))
-    keys = (sums[core:] - sums[:-core]) * np.cumprod(np.full(n - core + 1, _INVERSE, dtype=np.uint64))
-    lowest = np.lib.stride_tricks.sliding_window_view(keys * _BASE, WINDOW).argmin(axis=1)
-    at = np.unique(lowest + np.arange(len(lowest)))
-    marks = np.concatenate((np.zeros(side, np.uint8), (hashes % np.uint64(255)).astype(np.uint8) + np.uint8(1), np.zeros(side, np.uint8)))
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, 2 * side), np.uint8)
+    size = 1 << n.bit_length()
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_BASE, size)[:n], dtype=np.uint64)))
+    keys = (sums[core:] - sums[:-core]) * _powers(_INVERSE, size)[: n - core + 1]
+    at = minimisers((keys ^ (keys >> np.uint64(32))) * np.uint64(_BASE))
+    marks = np.pad(np.maximum((hashes >> np.uint64(56)).astype(np.uint8), 1), side)  # 0 stands beyond the text's ends
     outward = np.arange(side)
     right, left = marks[at[:, None] + side + core + outward], marks[at[:, None] + side - 1 - outward]
-    return at, keys[at].view(np.int64), [row.tobytes() for row in np.concatenate((right, left), axis=1)]
+    return at, keys[at].view(np.int64), np.concatenate((right, left), axis=1)
+
+
+def _suffix_rows(docs: list[int], parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    at, keys, around = (np.concatenate(part) for part in zip(*parts))
+    ends = np.arange(len(at) + 1, dtype=np.int32) * around.shape[1]
+    packed = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(around))])
+    owner = np.repeat(np.array(docs, np.int64), [len(part[0]) for part in parts])
+    return pa.RecordBatch.from_arrays([pa.array(keys), packed, pa.array(owner), pa.array(at)], ["key", "around", "doc_id", "at"])
 
 
-def _matches(rows: pd.DataFrame, least_words: int) -> pd.DataFrame:
-    """Spans of neighbouring rows that hold the same passage in different documents."""
+def _matches(rows: pd.DataFrame, least_words: int) -> tuple[pd.DataFrame, int]:
+    """Spans that a row shares with the nearest row of another document on either side, and where the last two documents' rows begin."""
     core, side = least_words - WINDOW + 1, WINDOW - 1
     around = np.frombuffer(b"".join(rows["around"]), dtype=np.uint8).reshape(len(rows), 2 * side)
-    equal = (around[1:] == around[:-1]) & (around[1:] > 0)
-    right, left = (np.cumprod(part, axis=1).sum(axis=1) for part in (equal[:, :side], equal[:, side:]))
-    key, doc = rows["key"].to_numpy(), rows["doc_id"].to_numpy()
-    good = (key[1:] == key[:-1]) & (doc[1:] != doc[:-1]) & (left + core + right >= least_words)
-    return pd.concat([pd.DataFrame({"doc_id": doc[part][good], "start": (rows["at"].to_numpy()[part] - left)[good],
-                                    "end": (rows["at"].to_numpy()[part] + core + right)[good]}) for part in (slice(1, None), slice(None, -1))])
+    key, doc, at = rows["key"].to_numpy(), rows["doc_id"].to_numpy(), rows["at"].to_numpy()
+    begins = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (key[1:] != key[:-1]))))
+    run = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(rows))))
+    found = []
+    for other in (begins[run] - 1, np.append(begins[1:], -1)[run]):
+        own = np.flatnonzero((other >= 0) & (key[other] == key))
+        equal = (around[own] == around[other[own]]) & (around[own] > 0)
+        right, left = (np.cumprod(part, axis=1, dtype=np.uint8).sum(axis=1, dtype=np.int64) for part in (equal[:, :side], equal[:, side:]))
+        long = left + core + right >= least_words
+        own, right, left = own[long], right[long], left[long]
+        found.append(pd.DataFrame({"doc_id": doc[own], "start": at[own] - left, "end": at[own] + core + right}))
+    return pd.concat(found).drop_duplicates(), max(0, begins[-1] - 1)
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -66,17 +108,11 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     count, nor do rows that repeat a ``doc_id``.  Null and shorter texts have no
     passages.  ``doc_id`` must be a number.  An empty table gives an empty result.
     """
-    def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[bytes, int] = {}
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 500):
-                found = []
-                for doc, text in zip(batch["doc_id"].iloc[start: start + 500], batch["text"].iloc[start: start + 500]):
-                    at, keys, around = suffixes(word_list(text), least_words, seen)
-                    found.append(pd.DataFrame({"key": keys, "around": around, "doc_id": doc, "at": at}))
-                yield pd.concat(found)
-                if len(seen) > 1 << 18:
-                    seen.clear()
+                part = batch.slice(start, 500)
+                yield _suffix_rows(part["doc_id"].to_pylist(), [suffixes(text.as_py(), least_words) for text in part["text"]])
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = last = None
@@ -84,15 +120,18 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
             if not len(batch):
                 continue
             first = batch.iloc[:1] if first is None else first
-            yield _matches(batch if last is None else pd.concat([last, batch]), least_words)
-            last = batch.iloc[-1:]
+            rows = batch if last is None else pd.concat([last, batch])
+            spans, rest = _matches(rows, least_words)
+            yield spans
+            last = rows.iloc[rest:]
         if first is not None:
-            yield pd.concat([first, last])
+            yield pd.concat([first, last.iloc[-1:]])
 
     order = ["key", "around", "doc_id", "at"]
     columns = "doc_id long, start long, end long, key long, around binary, at long"
-    suffix_rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text") \
-        .mapInPandas(sampled, "key long, around binary, doc_id long, at long")
+    # Written once, as finding the ranges and sorting into them each read all suffixes.
+    suffix_rows = settle(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+                         .mapInArrow(sampled, "key long, around binary, doc_id long, at long"))
     found = settle(suffix_rows.repartitionByRange(*order).sortWithinPartitions(*order)
                    .mapInPandas(lambda b: (x.reindex(columns=["doc_id", "start", "end", "key", "around", "at"]).astype(
                        {"start": "Int64", "end": "Int64", "key": "Int64", "at": "Int64"}) for x in compared(b)), columns))
