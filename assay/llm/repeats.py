@@ -136,7 +136,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
                    .mapInPandas(lambda b: (x.reindex(columns=["doc_id", "start", "end", "key", "around", "at"]).astype(
                        {"start": "Int64", "end": "Int64", "key": "Int64", "at": "Int64"}) for x in compared(b)), columns))
     # Two rows from each task: few enough for one task to sort.
-    borders = found.where("key is not null").select(*order).coalesce(1).sortWithinPartitions(*order) \
+    borders = found.where("key is not null").select(*order).repartition(1).sortWithinPartitions(*order) \
         .mapInPandas(lambda b: (x for x in compared(b) if "start" in x), "doc_id long, start long, end long")
     spans = found.where("key is null").select("doc_id", "start", "end").unionByName(borders).distinct()
     by_start = W.partitionBy("doc_id").orderBy("start", "end")
