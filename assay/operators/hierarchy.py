@@ -36,9 +36,13 @@ def lineage_tokens(df: DataFrame, levels: list[str], skip_prefix: str = SKIP_PRE
 
 
 def prepare_rules(rules: DataFrame) -> DataFrame:
-    """Rules with a sub-category, their lineage parsed into a lower-cased, untrimmed token set."""
+    """Rules with a sub-category, their lineage parsed into a lower-cased, untrimmed token set.
+
+    A lineage that isn't a list fails the job, as its rule would otherwise be passed over.
+    """
     parsed = F.from_json(F.lower(F.col("lineage")), "array<string>", {"allowSingleQuotes": "true"})
-    lineage = F.when(F.col("lineage").isNull(), F.array().cast("array<string>")).otherwise(parsed)
+    lineage = F.when(F.col("lineage").isNull(), F.array().cast("array<string>")) \
+        .otherwise(F.coalesce(parsed, F.raise_error(F.concat(F.lit("lineage is not a list: "), F.col("lineage")))))
     return rules.where(F.col("sub_category").isNotNull()).select(
         "rule_order", "parent_node", "category", "sub_category", F.array_distinct(lineage).alias("rule_set"))
 

@@ -7,9 +7,8 @@ pair as a numpy matrix and emits only each left name's best right name in
 that block.  A final partial aggregate keeps the best over all blocks.  Rows
 shuffled grow as n*m/block, memory per task stays bounded by the block size.
 
-``blocked_matches`` is the approximate, scalable variant: it scores only pairs
-that share a token whose document frequency is at most ``max_token_share``
-of the names, so very common tokens do not create all-pairs groups.
+``blocked_matches`` scores only pairs that share a token; the names of a very
+common token are split over groups of bounded size too.
 
 ``accept`` adds token Jaccard after optional block-word removal and applies
 the thresholds.
@@ -24,10 +23,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assay.functions.similarity import score_matrix, score_pairs
+from assay.functions.similarity import score_matrix
 from assay.functions.text import WHITE_SPACE_CLASS, strip_white, tokens
 
 DEFAULT_BLOCK = 1024
+# Tasks that share the block pairs; each scores its pairs one after another.
+MOST_TASKS = 4096
 JACCARD_THRESHOLD = 0.25
 SCORE_THRESHOLD = 0.85
 
@@ -85,9 +86,9 @@ def best_matches(left: DataFrame, left_col: str, right: DataFrame, right_col: st
         F.explode(F.sequence(F.lit(0), F.lit(n_left_blocks - 1))).alias("lb"), rb.alias("rb"),
         F.lit(1).alias("side"), F.col("right_clean").alias("clean"), F.col("right_name").alias("name"))
     # Scoring is CPU-bound while the rows are few bytes, so adaptive execution would merge the
-    # shuffle into a handful of tasks; a repartition with an explicit count keeps one task per
-    # block pair and already clusters the rows the way the grouping needs them.
-    cells = left_side.unionByName(right_side).repartition(n_left_blocks * n_right_blocks, "lb", "rb")
+    # shuffle into a handful of tasks; a repartition with an explicit count prevents that and
+    # already clusters the rows the way the grouping needs them.
+    cells = left_side.unionByName(right_side).repartition(min(n_left_blocks * n_right_blocks, MOST_TASKS), "lb", "rb")
     per_block = cells.groupBy("lb", "rb").applyInPandas(_score_block, BLOCK_RESULT)
     best = per_block.groupBy("left_clean").agg(
         F.min_by(F.struct("right_name", "right_clean", "jaro_winkler"),
@@ -129,41 +130,44 @@ def accept(best: DataFrame, block_words: list[str] | None = None, jaccard_thresh
                                                   | (F.col("jaro_winkler") >= score_threshold)))
 
 
-PAIR_RESULT = "left_clean string, right_clean string, jaro_winkler double"
-
-
-def _score_pair_batches(batches):
-    for pdf in batches:
-        scores = score_pairs(pdf["left_clean"].tolist(), pdf["right_clean"].tolist())
-        yield pd.DataFrame({"left_clean": pdf["left_clean"], "right_clean": pdf["right_clean"],
-                            "jaro_winkler": scores})
-
-
 def blocked_matches(left: DataFrame, left_col: str, right: DataFrame, right_col: str,
-                    max_token_share: float = 0.01, min_token_cap: int = 50) -> DataFrame:
-    """Approximate best match: only pairs sharing a sufficiently rare token are scored.
+                    block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """For every distinct left value, the highest-scoring right value among those that share a token with it.
 
-    A token is a blocking key when it appears in at most
-    ``max(min_token_cap, max_token_share * names)`` right names.  Left names
-    with no candidate are absent from the result.
+    However common a token is, all its names are scored: they are dealt to
+    blocks, and every left block meets every right block of the token in a
+    group of its own.  Left names that share no token are absent.
     """
     lefts = distinct_names(left, left_col, "left")
     rights = distinct_names(right, right_col, "right")
-    right_reps = rights.groupBy("right_clean").agg(F.min("right_name").alias("right_name"))
-    right_tokens = right_reps.select("right_clean", F.explode(F.array_distinct(tokens(F.col("right_clean"))))
-                                     .alias("token"))
-    n_right = right_reps.count()
-    cap = max(min_token_cap, int(max_token_share * n_right))
-    keys = right_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") <= cap) \
-        .select("token")
-    rare_right = right_tokens.join(keys, "token", "left_semi")
-    left_tokens = lefts.select("left_clean").distinct() \
-        .select("left_clean", F.explode(F.array_distinct(tokens(F.col("left_clean")))).alias("token"))
-    pairs = left_tokens.join(rare_right, "token").select("left_clean", "right_clean").distinct()
-    scored = pairs.mapInPandas(_score_pair_batches, PAIR_RESULT).join(right_reps, "right_clean")
-    best = scored.groupBy("left_clean").agg(
+    right_reps = rights.groupBy("right_clean").agg(F.min("right_name").alias("name"))
+    sides = lefts.select(F.lit(0).alias("side"), F.col("left_clean").alias("clean"), F.lit(None).cast("string").alias("name")).distinct() \
+        .unionByName(right_reps.select(F.lit(1).alias("side"), F.col("right_clean").alias("clean"), "name"))
+    named = sides.select("*", F.explode(F.array_distinct(tokens(F.col("clean")))).alias("token"))
+    blocks = [F.ceil(F.count_if(F.col("side") == side) / block_size).cast("int").alias(f"blocks_{side}") for side in (0, 1)]
+    shared = named.groupBy("token").agg(*blocks).where("blocks_0 > 0 and blocks_1 > 0")
+    own, other = (F.when(F.col("side") == 0, F.col(a)).otherwise(F.col(b)) for a, b in (("blocks_0", "blocks_1"), ("blocks_1", "blocks_0")))
+    dealt = named.join(shared, "token").withColumn("own", F.pmod(F.xxhash64("clean"), own).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), other - 1)))
+    is_left = F.col("side") == 0
+    cells = dealt.groupBy("token", F.when(is_left, F.col("own")).otherwise(F.col("other")).alias("lb"),
+                          F.when(is_left, F.col("other")).otherwise(F.col("own")).alias("rb")) \
+        .agg(F.collect_list(F.when(is_left, F.col("clean"))).alias("lefts"),
+             F.collect_list(F.when(~is_left, F.struct("name", "clean"))).alias("rights")) \
+        .where((F.size("lefts") > 0) & (F.size("rights") > 0)).select("lefts", F.array_sort("rights").alias("rights"))
+    best = cells.mapInPandas(_score_cells, BLOCK_RESULT).groupBy("left_clean").agg(
         F.min_by(F.struct("right_name", "right_clean", "jaro_winkler"),
                  F.struct((-F.col("jaro_winkler")).alias("s"), F.col("right_name").alias("n"))).alias("b"))
     return lefts.join(best, "left_clean").select(
         "left_name", F.col("b.right_name").alias("right_name"), "left_clean",
         F.col("b.right_clean").alias("right_clean"), F.col("b.jaro_winkler").alias("jaro_winkler"))
+
+
+def _score_cells(batches):
+    for batch in batches:
+        for lefts, rights in zip(batch["lefts"], batch["rights"]):
+            names = [r["clean"] for r in rights]
+            scores = score_matrix(list(lefts), names)
+            best = scores.argmax(axis=1)  # first maximum = smallest raw right name among ties
+            yield pd.DataFrame({"left_clean": lefts, "right_clean": [names[i] for i in best],
+                                "right_name": [rights[i]["name"] for i in best], "jaro_winkler": scores[range(len(best)), best]})

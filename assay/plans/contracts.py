@@ -71,7 +71,7 @@ def program_account_list(t) -> DataFrame:
                                                    "expansion_entity", "acct_classification")
 
 
-def main_lead_assignment(t, tie_breaker: bool = True) -> DataFrame:
+def main_lead_assignment(t, tie_breaker: bool = False) -> DataFrame:
     """Each programme account's main lead, one row per account.
 
     An account holding both main leads would give the master update two
@@ -82,13 +82,12 @@ def main_lead_assignment(t, tie_breaker: bool = True) -> DataFrame:
         .select("cust_acct_id", F.col("cntrct_lead_id").alias("main_lead")).distinct()
     programme = t.derived("program_account_list", program_account_list).select("cust_acct_id")
     pairs = semi(pairs, programme, "cust_acct_id")
-    order = F.col("main_lead") if tie_breaker else None
-    if order is None:
+    if not tie_breaker:
         return one_row_per_key(pairs, ["cust_acct_id"], None, fail_on_duplicates=True)
     return pairs.groupBy("cust_acct_id").agg(F.min("main_lead").alias("main_lead"))
 
 
-def accounts_with_main_lead(t, tie_breaker: bool = True) -> DataFrame:
+def accounts_with_main_lead(t, tie_breaker: bool = False) -> DataFrame:
     """The account master with ``main_lead`` set where it was null or different."""
     a = t.accounts
     if "main_lead" not in a.columns:

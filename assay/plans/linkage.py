@@ -23,6 +23,6 @@ def fuzzy_accepted_matches(t, block_words: list[str] | None = None, jaccard_thre
         "left_name", "right_name", "left_clean", "right_clean", "jaro_winkler", "jaccard")
 
 
-def fuzzy_match_blocked(t, max_token_share: float = 0.01) -> DataFrame:
-    """Approximate linkage scoring only pairs that share a rare token."""
-    return blocked_matches(t.accounts, "cust_acct_name", t.entity_registry, "entity_name", max_token_share)
+def fuzzy_match_blocked(t) -> DataFrame:
+    """Best registered entity name for every distinct account name that shares a token with one."""
+    return blocked_matches(t.accounts, "cust_acct_name", t.entity_registry, "entity_name")

@@ -32,7 +32,7 @@ REPORT_ORDER = [
     ("held_contracts", contracts.held_contracts),
     ("held_lead_list", contracts.held_lead_list),
     ("program_account_list", contracts.program_account_list),
-    ("main_lead_assignment", contracts.main_lead_assignment),
+    ("main_lead_assignment", lambda t: contracts.main_lead_assignment(t, tie_breaker=True)),
     ("eligible_leads", contracts.eligible_leads),
     ("expected_wac_pairs", contracts.expected_wac_pairs),
     ("expected_phs_pairs", contracts.expected_phs_pairs),
@@ -108,7 +108,7 @@ def refresh_reports(spark: SparkSession, t, out_root: str, as_of: dt.date | None
     out_root = out_root.rstrip("/")
     master_path = f"{out_root}/account_master"
     coded = audits.coded_accounts(t)
-    coded = contracts.accounts_with_main_lead(t.with_tables(accounts=coded))
+    coded = contracts.accounts_with_main_lead(t.with_tables(accounts=coded), tie_breaker=True)
     coded.write.mode("overwrite").parquet(master_path)
     source = t.with_tables(accounts=spark.read.parquet(master_path))
     # The coding step itself is reported against the master as it was before the update.

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.operators.changes import upsert
+from assay.operators.changes import latest_changes
 from assay.operators.quality import (ACCOUNT_FEED_RULES, INVALID, check_quality, dedupe, fingerprint,
                                      split_valid)
 from assay.operators.steps import run_steps
@@ -66,7 +66,10 @@ def load_silver(spark: SparkSession, bronze_path: str, silver_path: str, quarant
             if steps:
                 rows.createOrReplaceTempView("bronze_temp_table")
                 run_steps(rows.sparkSession, steps, {"run_id": run_id, "job_id": job_id})  # the view belongs to the batch's session
-            tally = checked.agg(F.count(F.lit(1)), F.count_if(F.col("dq_record_status") == INVALID)).first()
+            tally = checked.agg(F.count(F.lit(1)), F.count_if(F.col("dq_record_status") == INVALID),
+                                *[F.count_if(F.array_contains("dq_details", rule.name)) for rule in rules]).first()
+            for rule, failed in zip(rules, tally[2:]):
+                counts[rule.name] = counts.get(rule.name, 0) + int(failed)
             counts["read"] += int(tally[0])
             counts["invalid"] += int(tally[1])
             counts["written"] += rows.count()
@@ -80,7 +83,8 @@ def load_silver(spark: SparkSession, bronze_path: str, silver_path: str, quarant
                  .trigger(availableNow=True).start())
         query.awaitTermination()
         audit.source_count, audit.target_count = counts["read"], counts["written"]
-        audit.details = {"valid": counts["read"] - counts["invalid"], "invalid": counts["invalid"]}
+        audit.details = {"valid": counts["read"] - counts["invalid"], "invalid": counts["invalid"],
+                         **{rule.name: counts.get(rule.name, 0) for rule in rules}}
         audit.finish("succeeded")
     except Exception as error:
         audit.finish("failed", error)
@@ -108,6 +112,9 @@ def load_gold(spark: SparkSession, silver_path: str, gold_root: str, last_versio
     """Fold silver changes after ``last_version`` into gold; returns (version, gold path, audit).
 
     Nothing new means no load: the version and path are returned unchanged.
+    The latest change of every account, deletes included, is kept below
+    ``gold_root``, so a change that arrives late can't bring a deleted account
+    back.  ``steps`` see the changed rows as ``silver_temp_table``.
     """
     audit = LoadAudit(source_table="silver", target_table="gold", layer="gold")
     changes = changes_after(spark, silver_path, last_version)
@@ -119,17 +126,18 @@ def load_gold(spark: SparkSession, silver_path: str, gold_root: str, last_versio
                            F.try_to_date(F.col("changed_on"), "yyyy-MM-dd").alias("__changed"),
                            "file_arrived_at", "input_file_name", "line_no")
     if previous_gold is not None:
-        old = spark.read.parquet(previous_gold).select(*GOLD_VALUES, F.lit("U").alias("change_type"), *GOLD_ORDER)
+        old = spark.read.parquet(f"{gold_root}/latest/version={last_version}") \
+            .select(*GOLD_VALUES, F.col("__op").alias("change_type"), *GOLD_ORDER)
         fresh = old.unionByName(fresh)
-    state = upsert(fresh, key=F.trim(F.col("cust_acct_id")), order=[F.col(c) for c in GOLD_ORDER],
-                   op=F.upper(F.col("change_type")), values=GOLD_VALUES + GOLD_ORDER)
-    target = f"{gold_root}/version={newest}"
-    state.withColumns({k: F.lit(v) for k, v in context.items()}).write.mode("overwrite").parquet(target)
+    latest = latest_changes(fresh, key=F.trim(F.col("cust_acct_id")), order=[F.col(c) for c in GOLD_ORDER],
+                            op=F.upper(F.col("change_type")), values=GOLD_VALUES + GOLD_ORDER)
+    kept, target = f"{gold_root}/latest/version={newest}", f"{gold_root}/version={newest}"
+    latest.write.mode("overwrite").parquet(kept)
+    spark.read.parquet(kept).where("__op != 'D'").drop("__op").withColumns({k: F.lit(v) for k, v in context.items()}).write.mode("overwrite").parquet(target)
     if steps:
-        spark.read.parquet(target).createOrReplaceTempView("silver_temp_table")
+        changes.createOrReplaceTempView("silver_temp_table")
         run_steps(spark, steps, {"version": str(newest)})
-    contributing = changes.count()
-    audit.source_count = contributing
+    audit.source_count = changes.where(F.upper("change_type").isin("I", "U", "D")).count()
     audit.target_count = spark.read.parquet(target).count()
     audit.finish("succeeded")
     return int(newest), target, audit

@@ -64,3 +64,11 @@ def test_blocked_matches_only_score_shared_tokens(spark):
     rows = {r.left_name: r for r in blocked_matches(left, "n", right, "n").collect()}
     assert set(rows) == {"North Clinic"}
     assert rows["North Clinic"].right_name in {"North Hospital", "Clinic West"}
+
+
+def test_blocked_matches_score_tokens_that_every_name_has(spark):
+    # Made-up names for the test; all of them share a token, which fills several blocks.
+    left = spark.createDataFrame([(f"clinic {chr(97 + i) * 4}",) for i in range(9)], "n string")
+    right = spark.createDataFrame([(f"{chr(97 + i) * 4} clinic",) for i in range(9)] + [("clinic eeee x",)], "n string")
+    pick = lambda df: {r.left_name: (r.right_name, r.jaro_winkler) for r in df.collect()}
+    assert pick(blocked_matches(left, "n", right, "n", block_size=3)) == pick(best_matches(left, "n", right, "n"))

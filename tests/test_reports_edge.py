@@ -74,5 +74,5 @@ def test_main_lead_two_sources_fail_without_tie_breaker(spark):
     t = Tables(spark, overrides={"accounts": acct, "holdings": holdings, "leads": leads,
                                  "ref_lists": ref_lists(spark, [("entity_expansion", "CAN", "Y")])})
     with pytest.raises(DuplicateSourceError):
-        contracts.main_lead_assignment(t, tie_breaker=False).collect()
-    assert [tuple(r) for r in contracts.main_lead_assignment(t).collect()] == [("1", "178018")]
+        contracts.main_lead_assignment(t).collect()
+    assert [tuple(r) for r in contracts.main_lead_assignment(t, tie_breaker=True).collect()] == [("1", "178018")]

@@ -133,3 +133,31 @@ def test_landing_schema_is_pinned_on_the_first_run(spark, workdir):
                           schema_path=pinned)
     assert second.target_count == 1
     assert dict(read_bronze(spark, bronze).dtypes)["line_no"] == "string"
+
+
+def test_a_late_change_does_not_bring_a_deleted_account_back(spark, workdir):
+    landing, bronze, silver = f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/silver"
+    version = gold = None
+    days = [[line(2, "I", "000001", "Alpha", "2024-01-01"), line(3, "I", "000002", "Beta", "2024-01-01")],
+            [line(2, "D", "000001", "Alpha", "2024-03-01"), line(3, "?", "000002", "Beta", "2024-03-01")],
+            [line(2, "U", "000001", "Alpha late", "2024-02-01")]]
+    for number, rows in enumerate(days):
+        write_file(landing, f"f/{number}.csv", rows, 1_700_000_000 + number * 1000)
+        ingest_files(spark, landing, bronze, f"{workdir}/c1", SCHEMA, "job", "run", relative_to=landing)
+        load_silver(spark, bronze, silver, f"{workdir}/quarantine", f"{workdir}/c2", "job", "run",
+                    steps=["SELECT count(*) FROM bronze_temp_table"])
+        version, gold, audit = load_gold(spark, silver, f"{workdir}/gold", version, {}, previous_gold=gold,
+                                         steps=["SELECT change_type FROM silver_temp_table"])
+        assert audit.source_count == (2, 1, 1)[number]
+    assert [r.cust_acct_id for r in spark.read.parquet(gold).collect()] == ["000002"]
+
+
+def test_malformed_snapshot_lines_are_kept_and_counted(spark, workdir):
+    landing = f"{workdir}/snapshots"
+    # The second line's number is spoilt on purpose.
+    write_file(landing, "s/1.csv", [line(2, "I", "000001", "One", "2024-01-01"), line("x", "I", "000002", "Two", "2024-01-01")],
+               1_700_000_000)
+    audit = ingest_snapshots(spark, landing, f"{workdir}/bronze", f"{workdir}/deliveries", f"{workdir}/ckpt", SCHEMA,
+                             "job", "run-1", relative_to=landing)
+    assert (audit.source_count, audit.target_count, audit.details) == (2, 1, {"malformed": 1})
+    assert "000002" in spark.read.parquet(f"{workdir}/bronze_malformed").first()._corrupt_record
