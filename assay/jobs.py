@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assay.plans import (audits, contracts, exclusions, linkage, loads, pipeline, prices, profit, reconcile,
+from assay.plans import (audits, contracts, exclusions, forecasts, linkage, loads, pipeline, prices, profit, reconcile,
                          refresh, roster)
 from assay.session import scratch_dir
 from assay.sources import Tables
@@ -369,3 +369,24 @@ def segment_profit_lines(spark, base_dir) -> DataFrame:
 
 def profit_by_category(spark, base_dir) -> DataFrame:
     return profit.profit_by_category(_t(spark, base_dir))
+
+
+# Forecasts, coverage and load health
+def forecast_row_counts(spark, base_dir) -> DataFrame:
+    return forecasts.forecast_row_counts(_t(spark, base_dir))
+
+
+def forecast_accuracy(spark, base_dir) -> DataFrame:
+    return forecasts.forecast_accuracy(_t(spark, base_dir))
+
+
+def main_lead_master_updates(spark, base_dir) -> DataFrame:
+    return contracts.main_lead_master_updates(_t(spark, base_dir), tie_breaker=True)
+
+
+def contract_coverage(spark, base_dir) -> DataFrame:
+    return contracts.contract_coverage(_t(spark, base_dir))
+
+
+def load_health(spark, base_dir) -> DataFrame:
+    return reconcile.load_health(_t(spark, base_dir))

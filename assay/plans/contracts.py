@@ -12,7 +12,7 @@ lead side broadcast only after its size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assay.functions.codes import (PHS_CLASSES, PROGRAMME_CLASSES, WAC_CLASS, expansion_flag, is_active, is_live,
@@ -235,7 +235,36 @@ def adhoc_submission(t) -> DataFrame:
     return semi(rows, requested_codes(t), "cust_acct_id").select(rows.columns).distinct()
 
 
-__all__ = ["held_contracts", "held_lead_list", "program_account_list", "main_lead_assignment",
+def main_lead_master_updates(t, tie_breaker: bool = False) -> DataFrame:
+    """Accounts whose stored main lead is missing or differs from the one they should have, with both."""
+    stored = t.account_main_leads.select("cust_acct_id", F.col("main_lead").alias("old_main_lead"))
+    new = main_lead_assignment(t, tie_breaker).withColumnRenamed("main_lead", "new_main_lead")
+    return new.join(stored, "cust_acct_id", "left").where(~F.col("old_main_lead").eqNullSafe(F.col("new_main_lead"))) \
+        .select("cust_acct_id", "old_main_lead", "new_main_lead")
+
+
+def contract_coverage(t) -> DataFrame:
+    """Unbroken periods in which an account was eligible for a lead, with the days until the next one.
+
+    Holdings that overlap or follow each other by a day form one period.
+    """
+    pair = ["cust_acct_id", "cntrct_lead_id"]
+    # An open end is kept as the day before the last that a date can be, so a day can still be added.
+    end = F.coalesce("elig_end", F.lit("9999-12-30").cast("date"))
+    spans = t.holdings.where(F.col("cntrct_lead_id").isNotNull()).select(*pair, "holding_id", "elig_start", end.alias("until")) \
+        .where(F.col("elig_start") <= F.col("until")).distinct()
+    by_start = Window.partitionBy(*pair).orderBy("elig_start", "until", "holding_id")
+    reach = F.max("until").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    periods = spans.withColumn("opens", F.coalesce(F.col("elig_start") > F.date_add(reach, 1), F.lit(True)).cast("int")) \
+        .withColumn("period", F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))) \
+        .groupBy(*pair, "period").agg(F.min("elig_start").alias("covered_from"), F.max("until").alias("until"),
+                                      F.count_distinct("holding_id").alias("holding_count"))
+    following = F.lead("covered_from").over(Window.partitionBy(*pair).orderBy("covered_from"))
+    return periods.select(*pair, "covered_from", F.when(F.col("until") < "9999-12-30", F.col("until")).alias("covered_to"),
+                          "holding_count", (F.datediff(following, "until") - 1).alias("gap_days"))
+
+
+__all__ = ["main_lead_master_updates", "contract_coverage", "held_contracts", "held_lead_list", "program_account_list", "main_lead_assignment",
            "accounts_with_main_lead", "eligible_leads", "expected_wac_pairs", "expected_phs_pairs",
            "missing_wac_contracts", "missing_phs_contracts", "wac_submission", "phs_submission",
            "adhoc_contracts", "adhoc_submission", "DuplicateSourceError"]

@@ -142,3 +142,26 @@ def fiscal_high_water(t, column: str = "dttm_stamp_sec", stored_period: int | No
 
 __all__ = ["layer_reconciliation", "reconciliation_report", "fact_control_totals", "fact_key_reconciliation",
            "source_high_water", "fact_last_load_date", "fiscal_high_water", "count_keys"]
+
+
+def load_health(t) -> DataFrame:
+    """Per active dataset and layer: its finished runs, last success, failures since then, and rows lost on the way."""
+    step = lambda layer, source: F.struct(F.lit(layer).alias("layer"), F.col(source).alias("source_table"))
+    gold = F.when(F.lower("is_gold_enable") == "y", step("gold", "silver_table_name"))
+    steps = F.array_compact(F.array(step("landing", "source_table_name"), step("bronze", "source_table_name"),
+                                    step("silver", "bronze_table_name"), gold))
+    watched = t.pipeline_config.where(F.col("interface_active") == "Y") \
+        .select("process_name", F.explode(steps).alias("step")).select("process_name", "step.*").distinct()
+    key = ["process_name", "layer", "source_table"]
+    status, at = F.lower("execution_status"), F.struct("start_time", "audit_id")
+    finished = t.load_audit.where(status != "started").select(*key, status.alias("status"), at.alias("at"), "source_count", "target_count")
+    success = F.col("status") == "succeeded"
+    last = finished.where(success).groupBy(*key).agg(F.max("at").alias("last"))
+    lost = F.when(success, F.greatest(F.coalesce(F.col("source_count") - F.col("target_count"), F.lit(0)), F.lit(0)))
+    since = (F.col("status") == "failed") & (F.col("last").isNull() | (F.col("at") > F.col("last")))
+    runs = finished.join(last, key, "left").groupBy(*key).agg(
+        F.count("*").alias("runs"), F.max("last").getField("start_time").alias("last_success"),
+        F.count_if(since).alias("failed_since"), F.sum(lost).alias("lost_rows"))
+    state = F.when(F.col("last_success").isNull(), "never loaded").when(F.col("failed_since") > 0, "failing").otherwise("loaded")
+    return watched.join(runs, key, "left").fillna(0, ["runs", "failed_since", "lost_rows"]) \
+        .select(*key, "runs", "last_success", "failed_since", "lost_rows", state.alias("state"))
