@@ -150,8 +150,11 @@ def blocked_matches(left: DataFrame, left_col: str, right: DataFrame, right_col:
     dealt = named.join(shared, "token").withColumn("own", F.pmod(F.xxhash64("clean"), own).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), other - 1)))
     is_left = F.col("side") == 0
-    cells = dealt.groupBy("token", F.when(is_left, F.col("own")).otherwise(F.col("other")).alias("lb"),
-                          F.when(is_left, F.col("other")).otherwise(F.col("own")).alias("rb")) \
+    # An explicit count keeps adaptive execution from merging these few bytes of costly work into one task.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = dealt.withColumns({"lb": F.when(is_left, F.col("own")).otherwise(F.col("other")),
+                                "rb": F.when(is_left, F.col("other")).otherwise(F.col("own"))})
+    cells = placed.repartition(tasks, "token", "lb", "rb").groupBy("token", "lb", "rb") \
         .agg(F.collect_list(F.when(is_left, F.col("clean"))).alias("lefts"),
              F.collect_list(F.when(~is_left, F.struct("name", "clean"))).alias("rights")) \
         .where((F.size("lefts") > 0) & (F.size("rights") > 0)).select("lefts", F.array_sort("rights").alias("rights"))
