@@ -1,12 +1,12 @@
 """Find passages that repeat across documents with a sparse suffix array.
 
-Of all suffixes only those at minimisers are kept: the words whose hash is the
-lowest of ``WINDOW`` neighbours.  A passage that repeats has the same
-minimisers wherever it stands.  A suffix is known by a hash of its first words
-and by one byte for each word around them.  Suffixes are sorted by that over
-all tasks; neighbours with equal hashes are matched and extended to the left
-and right.  Rows of one frequent passage may spread over many tasks, so the
-first and last row of each task are compared once more among themselves.
+Of all suffixes only those at minimisers are kept: each run of ``least_words``
+words belongs to the one suffix in its first half whose core, a hash of the
+words that follow, is the lowest.  Runs with equal words belong to equal cores
+wherever they stand.  Cores that only one document has are dropped first.  The
+runs of the others are grouped by a hash of all their words, and a run that two
+documents have is a repeat.  So neither the order of the suffixes nor the way
+they are dealt to tasks decides what is found.
 """
 
 from __future__ import annotations
@@ -15,15 +15,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from assay.llm.words import settle
+from assay.session import scratch_dir
 
-WINDOW = 16
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 #: A number for each byte value.
@@ -35,6 +33,10 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(size - 1, base, np.uint64))))
 
 
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_BASE)
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash of each word, A-Z in lower case, from running sums over the letters."""
     raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower() + b" ", dtype=np.uint8)
@@ -43,61 +45,45 @@ def word_hashes(text: str | None) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     size = 1 << len(raw).bit_length()
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_LETTERS[raw] * _powers(_BASE, size)[:len(raw)], dtype=np.uint64)))
-    hashes = (sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts]
-    return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(_BASE)
+    return _mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts])
 
 
-def minimisers(order: np.ndarray) -> np.ndarray:
-    """Positions that are lowest in at least one run of ``WINDOW`` (a power of two) neighbours."""
-    lowest, step = order, 1
-    while step < WINDOW:
-        lowest, step = np.minimum(lowest[:-step], lowest[step:]), 2 * step
-    highest, step = np.pad(lowest, WINDOW - 1), 1
-    while step < WINDOW:
-        highest, step = np.maximum(highest[:-step], highest[step:]), 2 * step
-    return np.flatnonzero(highest == order)
+def lowest_of(order: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` neighbours the position of the lowest, the first one of equals."""
+    at, reach = np.arange(len(order)), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        left, right = at[:-step], at[step:]
+        at, reach = np.where(order[left] <= order[right], left, right), reach + step
+    return at
 
 
 def suffixes(text: str | None, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of the kept suffixes, the hash of each one's first words, and a byte for each word around those."""
+    """The core of each kept suffix, where the first run that belongs to it begins, and a 32-bit hash of every run in order."""
     hashes = word_hashes(text)
-    n, core, side = len(hashes), least_words - WINDOW + 1, WINDOW - 1
+    n, width = len(hashes), (least_words + 1) // 2
     if n < least_words:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, 2 * side), np.uint8)
+        return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
     size = 1 << n.bit_length()
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_BASE, size)[:n], dtype=np.uint64)))
-    keys = (sums[core:] - sums[:-core]) * _powers(_INVERSE, size)[: n - core + 1]
-    at = minimisers((keys ^ (keys >> np.uint64(32))) * np.uint64(_BASE))
-    marks = np.pad(np.maximum((hashes >> np.uint64(56)).astype(np.uint8), 1), side)  # 0 stands beyond the text's ends
-    outward = np.arange(side)
-    right, left = marks[at[:, None] + side + core + outward], marks[at[:, None] + side - 1 - outward]
-    return at, keys[at].view(np.int64), np.concatenate((right, left), axis=1)
+    cores, runs = (_mixed((sums[k:] - sums[:-k]) * _powers(_INVERSE, size)[: n - k + 1]) for k in (least_words - width + 1, least_words))
+    owner = lowest_of(cores, width)
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    return cores[owner[first]].view(np.int64), first.astype(np.int32), (runs >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _suffix_rows(docs: list[int], parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    at, keys, around = (np.concatenate(part) for part in zip(*parts))
-    ends = np.arange(len(at) + 1, dtype=np.int32) * around.shape[1]
-    packed = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(around))])
-    owner = np.repeat(np.array(docs, np.int64), [len(part[0]) for part in parts])
-    return pa.RecordBatch.from_arrays([pa.array(keys), packed, pa.array(owner), pa.array(at)], ["key", "around", "doc_id", "at"])
-
-
-def _matches(rows: pd.DataFrame, least_words: int) -> tuple[pd.DataFrame, int]:
-    """Spans that a row shares with the nearest row of another document on either side, and where the last two documents' rows begin."""
-    core, side = least_words - WINDOW + 1, WINDOW - 1
-    around = np.frombuffer(b"".join(rows["around"]), dtype=np.uint8).reshape(len(rows), 2 * side)
-    key, doc, at = rows["key"].to_numpy(), rows["doc_id"].to_numpy(), rows["at"].to_numpy()
-    begins = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (key[1:] != key[:-1]))))
-    run = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(rows))))
-    found = []
-    for other in (begins[run] - 1, np.append(begins[1:], -1)[run]):
-        own = np.flatnonzero((other >= 0) & (key[other] == key))
-        equal = (around[own] == around[other[own]]) & (around[own] > 0)
-        right, left = (np.cumprod(part, axis=1, dtype=np.uint8).sum(axis=1, dtype=np.int64) for part in (equal[:, :side], equal[:, side:]))
-        long = left + core + right >= least_words
-        own, right, left = own[long], right[long], left[long]
-        found.append(pd.DataFrame({"doc_id": doc[own], "start": at[own] - left, "end": at[own] + core + right}))
-    return pd.concat(found).drop_duplicates(), max(0, begins[-1] - 1)
+    cores, first, runs = (np.concatenate(part) for part in zip(*parts))
+    counts = [len(part[0]) for part in parts]
+    before = np.cumsum([0, *(len(part[2]) for part in parts)])
+    ends = np.append(first + np.repeat(before[:-1], counts), before[-1]).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(cores), pa.array(np.repeat(np.array(docs, np.int64), counts)), pa.array(first),
+                                       pa.ListArray.from_arrays(pa.array(ends), pa.array(runs))], ["core", "doc_id", "first", "runs"])
+
+
+def _in_two_documents(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that rows of at least two documents have."""
+    return rows.groupBy(key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select(key)
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
@@ -114,33 +100,19 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
                 part = batch.slice(start, 500)
                 yield _suffix_rows(part["doc_id"].to_pylist(), [suffixes(text.as_py(), least_words) for text in part["text"]])
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = last = None
-        for batch in batches:
-            if not len(batch):
-                continue
-            first = batch.iloc[:1] if first is None else first
-            rows = batch if last is None else pd.concat([last, batch])
-            spans, rest = _matches(rows, least_words)
-            yield spans
-            last = rows.iloc[rest:]
-        if first is not None:
-            yield pd.concat([first, last.iloc[-1:]])
-
-    order = ["key", "around", "doc_id", "at"]
-    columns = "doc_id long, start long, end long, key long, around binary, at long"
-    # Written once, as finding the ranges and sorting into them each read all suffixes.
-    suffix_rows = settle(docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-                         .mapInArrow(sampled, "key long, around binary, doc_id long, at long"))
-    found = settle(suffix_rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInPandas(lambda b: (x.reindex(columns=["doc_id", "start", "end", "key", "around", "at"]).astype(
-                       {"start": "Int64", "end": "Int64", "key": "Int64", "at": "Int64"}) for x in compared(b)), columns))
-    # Two rows from each task: few enough for one task to sort.
-    borders = found.where("key is not null").select(*order).repartition(1).sortWithinPartitions(*order) \
-        .mapInPandas(lambda b: (x for x in compared(b) if "start" in x), "doc_id long, start long, end long")
-    spans = found.where("key is null").select("doc_id", "start", "end").unionByName(borders).distinct()
-    by_start = W.partitionBy("doc_id").orderBy("start", "end")
-    reach = F.max("end").over(by_start.rowsBetween(W.unboundedPreceding, -1))
-    islands = spans.withColumn("new", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int")) \
+    def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (rows.select(["core", "doc_id"]) for rows in sampled(batches))
+
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    # Texts are read twice, as the suffixes of all of them take more room than the texts.
+    shared = _in_two_documents(texts.mapInArrow(cores, "core long, doc_id long"), "core")
+    folder = scratch_dir(docs.sparkSession, "suffixes")
+    texts.mapInArrow(sampled, "core long, doc_id long, first int, runs array<int>").join(shared, "core", "left_semi").write.parquet(folder)
+    runs = docs.sparkSession.read.parquet(folder).select("core", "doc_id", "first", F.posexplode("runs").alias("after", "hash")) \
+        .select(F.xxhash64("core", "hash").alias("run"), "doc_id", (F.col("first") + F.col("after")).alias("start"))
+    repeats = runs.join(_in_two_documents(runs, "run"), "run", "left_semi")
+    by_start = W.partitionBy("doc_id").orderBy("start")
+    islands = repeats.withColumn("new", F.coalesce(F.col("start") > F.lag("start").over(by_start) + least_words, F.lit(True)).cast("int")) \
         .withColumn("island", F.sum("new").over(by_start.rowsBetween(W.unboundedPreceding, W.currentRow)))
-    return islands.groupBy("doc_id", "island").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("island")
+    return islands.groupBy("doc_id", "island").agg(F.min("start").cast("long").alias("start"), (F.max("start") + least_words).cast("long").alias("end")) \
+        .drop("island")

@@ -62,6 +62,32 @@ def test_repeated_passages_are_found_to_the_word(spark):
     assert sorted((r.doc_id, r.start, r.end) for r in found) == [(1, 40, 100), (2, 0, 60)]
 
 
+def shared_by_brute_force(rows, least=50):
+    """Every word of a run of ``least`` words that two documents have, as ``(doc_id, position)``."""
+    owners = {}
+    texts = [(i, text.lower().split()) for i, text, *_ in rows]
+    for i, words in texts:
+        for at in range(len(words) - least + 1):
+            owners.setdefault(tuple(words[at: at + least]), set()).add(i)
+    return {(i, at + k) for i, words in texts for at in range(len(words) - least + 1)
+            if len(owners[tuple(words[at: at + least])]) > 1 for k in range(least)}
+
+
+def covered(found):
+    return {(r.doc_id, at) for r in found.collect() for at in range(r.start, r.end)}
+
+
+def test_passages_are_found_among_many_that_share_fewer_words(spark):
+    notice = prose(30, 45).split()
+    rows = []
+    for pair in range(20):  # 5 words before the notice and the notice itself, in two documents each
+        passage = " ".join([prose(1000 + pair, 5), *notice])
+        rows += [(2 * pair + side, f"{prose(2000 + 2 * pair + side, 30)} {passage} {prose(3000 + 2 * pair + side, 30)}", "", "") for side in (0, 1)]
+    rows += [(100 + i, f"{prose(4000 + i, 30)} {' '.join(notice)} {prose(5000 + i, 30)}", "", "") for i in range(60)]
+    want = shared_by_brute_force(rows)
+    assert len(want) == 40 * 50 and covered(repeats.repeated_passages(spark.createDataFrame(rows, DOCS))) == want
+
+
 def test_benchmark_items_are_found_and_clean_documents_left(spark):
     item, other = prose(20, 30), prose(21, 25)
     docs = spark.createDataFrame([(1, f"{prose(1, 50)}\n{item.upper()}\t{prose(2, 9)}", "", ""), (2, prose(3, 200), "", ""), (3, None, "", ""),
