@@ -88,6 +88,19 @@ def test_passages_are_found_among_many_that_share_fewer_words(spark):
     assert len(want) == 40 * 50 and covered(repeats.repeated_passages(spark.createDataFrame(rows, DOCS))) == want
 
 
+def test_a_line_repeated_many_times_is_found_however_tasks_are_cut(spark):
+    line = prose(40, 10)
+    rows = [(i, " ".join([line] * 300), "", "") for i in (1, 2)]
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        found = repeats.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    finally:
+        spark.conf.set(merged, before)
+    assert sorted((r.doc_id, r.start, r.end) for r in found) == [(1, 0, 3000), (2, 0, 3000)]
+
+
 def test_benchmark_items_are_found_and_clean_documents_left(spark):
     item, other = prose(20, 30), prose(21, 25)
     docs = spark.createDataFrame([(1, f"{prose(1, 50)}\n{item.upper()}\t{prose(2, 9)}", "", ""), (2, prose(3, 200), "", ""), (3, None, "", ""),
