@@ -2,15 +2,18 @@
 
 The tree predicts the next character of a normalised text (lower case, single
 spaces, one end mark) from a context of up to ``DEPTH`` bytes.  A context is
-kept if it is frequent enough and if what follows it diverges from what its
-shorter suffix predicts.  A character is scored in the longest kept context
-that ends before it, smoothed by the shorter ones.
+kept if what follows it diverges from what its shorter suffix predicts.  A
+character is scored in the longest kept context that ends before it, smoothed
+by the shorter ones.
+
+The tree is a table that grows with the corpus, and no machine holds it whole.
+It has every string of the training texts, and those of the texts to score with
+a count of 0.  Texts are scored in chunks: what a chunk's distinct strings are
+worth is looked up by a join and brought to the chunk's texts.
 
 Beside it stands a unigram model of whole words, the base that a model has to
-beat.  Words and strings are counted by many tasks over all training texts.
-Only strings above a fixed share of the text become part of the tree, and only
-words above a fixed share are sent to every task, so both have a size bound
-that doesn't depend on the corpus.  All other words are looked up by a join.
+beat.  Only words above a fixed share are sent to every task; all others are
+looked up by a join.
 """
 
 from __future__ import annotations
@@ -21,19 +24,19 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from assay.llm.words import settle, word_list
 from assay.session import scratch_dir
 
 DEPTH = 5
-#: Least share of all characters for a string to enter the tree (so at most ``(DEPTH + 1) / LEAST_STRING`` do), and of
-#: all tokens for a word to be sent to every task.
-LEAST_STRING, LEAST_WORD = 1e-7, 2e-6
+#: Least share of all tokens for a word to be sent to every task.
+LEAST_WORD = 2e-6
 #: Nats that a context must save on the training texts to be kept.
 LEAST_GAIN = 3.0
-#: Characters that are counted or scored at once, and counted strings or words that a task holds.
-CHUNK, HELD = 1 << 20, 1 << 21
+#: Characters that are counted or scored at once, those whose strings are looked up together, and counted words that a task holds.
+CHUNK, LOOKED_UP, HELD = 1 << 20, 1 << 24, 1 << 21
 #: No word has white space, so the mark that ends each text can't be taken for one.
 END = b"\n"
 _START = b"\0" * (DEPTH - 1) + b" "
@@ -71,100 +74,90 @@ def chunks(texts: Iterable[str | None]) -> Iterator[list[list[bytes]]]:
         yield held
 
 
-class SuffixTree:
-    """Kept contexts by length: how much weight each leaves to shorter ones, and what it adds to each next character."""
-
-    def __init__(self, counts: pd.DataFrame, least_gain: float = LEAST_GAIN):
-        """``counts``: per context (``length``, ``context``) its ``total`` and number of ``kinds`` of next character,
-        with a row for each frequent ``next`` one and its count ``n`` (null if none is frequent)."""
-        self.levels: list[tuple[np.ndarray, ...]] = []
-        for length in range(DEPTH + 1):
-            rows = counts[counts.length == length].sort_values(["context", "next"])
-            contexts, place = np.unique(rows.context.to_numpy(np.uint64), return_inverse=True)
-            first = np.unique(place, return_index=True)[1]
-            n, total = rows.n.fillna(0).to_numpy(float), rows.total.to_numpy(float)[first]
-            size = total + rows.kinds.to_numpy(float)[first]
-            rest = size - np.bincount(place, n, minlength=len(contexts))
-            strings = (contexts[place] << np.uint64(8)) | rows.next.fillna(0).to_numpy(np.uint64)
-            shorter = self.probabilities(strings)
-            own = (n + rest[place] * shorter) / size[place]
-            gain = np.bincount(place, n * np.log(own / shorter), minlength=len(contexts))
-            kept = (gain >= least_gain) | (length == 0)
-            seen = kept[place] & (n > 0)
-            self.levels.append((contexts[kept], (rest / size)[kept], strings[seen], (n / size[place])[seen]))
-
-    def probabilities(self, strings: np.ndarray) -> np.ndarray:
-        """Of the last character of each string, given the longest kept context before it."""
-        found = np.full(len(strings), 1 / 256)
-        for length, (contexts, rest, seen, share) in enumerate(self.levels):
-            if not len(contexts):
-                continue
-            context, string = (strings >> np.uint64(8)) & _low(length), strings & _low(length + 1)
-            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-            here = contexts[at] == context
-            found = np.where(here, rest[at] * found, found)
-            if len(seen):
-                to = np.minimum(np.searchsorted(seen, string), len(seen) - 1)
-                found += np.where(here & (seen[to] == string), share[to], 0)
-        return found
-
-    def log10(self, texts: list[list[bytes]]) -> np.ndarray:
-        """The log10 probability of each text."""
-        strings, begins = windows(texts)
-        distinct, place = np.unique(strings, return_inverse=True)
-        return np.add.reduceat(np.log10(self.probabilities(distinct))[place], begins)
-
-
-def count_corpus(docs: DataFrame) -> DataFrame:
-    """``(string, word, n)``: how often each character window and each word occurs; one of the two is null.
-
-    Tasks add up what they have read before anything is shuffled.
+def in_chunks(docs: DataFrame, learned_from: Column) -> DataFrame:
+    """``(row, chunk, learned, doc_id, text)``, written once: neighbouring rows share a chunk of about ``LOOKED_UP`` bytes."""
+    @F.pandas_udf("long")
+    def place(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        before = 0
+        for sizes in parts:
+            reached = before + sizes.cumsum()
+            before = int(reached.iloc[-1]) if len(sizes) else before
+            yield (reached - sizes) // LOOKED_UP
+
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+    folder = scratch_dir(docs.sparkSession, "texts")
+    docs.select(F.monotonically_increasing_id().alias("row"), (F.spark_partition_id().cast("long") * (1 << 32) + place(size)).alias("chunk"),
+                F.coalesce(learned_from, F.lit(False)).alias("learned"), "doc_id", "text").write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def count_corpus(texts: DataFrame) -> DataFrame:
+    """``(chunk, string, word, n)``: how often each character window and each word occurs in texts that are learned from.
+
+    One of ``string`` and ``word`` is null.  Windows are counted by chunk, and
+    those of other texts come with 0.
     """
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, strings, times = Counter(), [], []
+        words, strings, times, current = Counter(), [], [], None
 
-        def added() -> tuple[np.ndarray, np.ndarray]:
+        def string_rows() -> pd.DataFrame:
             keys, place = np.unique(np.concatenate(strings), return_inverse=True)
-            return keys, np.bincount(place, np.concatenate(times)).astype(np.int64)
+            n = np.bincount(place, np.concatenate(times)).astype(np.int64)
+            return pd.DataFrame({"chunk": current, "string": pd.array(keys.astype(np.int64), "Int64"), "word": None, "n": n})
 
-        def rows() -> Iterator[pd.DataFrame]:
-            keys, n = added() if strings else (np.array([], np.uint64), np.array([], np.int64))
-            yield pd.DataFrame({"string": pd.array(keys.astype(np.int64), "Int64"), "word": None, "n": n})
-            yield pd.DataFrame({"string": pd.array([None] * len(words), "Int64"), "word": list(words), "n": list(words.values())})
+        def word_rows() -> pd.DataFrame:
+            return pd.DataFrame({"chunk": -1, "string": pd.array([None] * len(words), "Int64"), "word": list(words), "n": list(words.values())})
 
         for batch in batches:
-            for texts in chunks(batch["text"]):
-                for text in texts:
-                    words.update(text)
-                words[END] += len(texts)
-                keys, n = np.unique(windows(texts)[0], return_counts=True)
-                strings.append(keys)
-                times.append(n)
-                if sum(map(len, strings)) > 2 * HELD:
-                    keys, n = added()
-                    strings, times = [keys], [n]
-                if len(words) > HELD or len(strings[0]) > HELD:
-                    yield from rows()
-                    words, strings, times = Counter(), [], []
-        yield from rows()
-
-    return docs.select("text").mapInPandas(counted, "string long, word binary, n long").groupBy("string", "word").agg(F.sum("n").alias("n"))
-
-
-def grow(counts: DataFrame, least_string: float = LEAST_STRING, least_gain: float = LEAST_GAIN) -> SuffixTree:
-    """The tree over counted character windows.  At most ``(DEPTH + 1) / least_string`` strings reach the driver."""
-    strings = counts.where("string is not null")
-    total = strings.agg(F.sum("n")).first()[0] or 0
+            for (chunk, learned), rows in batch.groupby(["chunk", "learned"]):
+                if chunk != current and strings:
+                    yield string_rows()
+                    strings, times = [], []
+                current = chunk
+                for texts in chunks(rows["text"]):
+                    keys, n = np.unique(windows(texts)[0], return_counts=True)
+                    strings.append(keys)
+                    times.append(n * int(learned))
+                    if learned:
+                        for text in texts:
+                            words.update(text)
+                        words[END] += len(texts)
+                if len(words) > HELD:
+                    yield word_rows()
+                    words = Counter()
+        if strings:
+            yield string_rows()
+        yield word_rows()
+
+    return texts.select("chunk", "learned", "text").mapInPandas(counted, "chunk long, string long, word binary, n long")
+
+
+def grow(strings: DataFrame, least_gain: float = LEAST_GAIN) -> DataFrame:
+    """``(string, p)``: the probability of the last character of each string after those before it.
+
+    ``strings`` has each ``string`` of ``DEPTH + 1`` bytes with its count ``n``, in one row or several; with 0
+    it is only looked up.  Each length is joined to the next shorter one, and
+    no string has more than 256 others of its context or suffix beside it.
+    """
     lengths = F.array(*[F.struct(F.lit(k).alias("length"), F.col("string").bitwiseAND(F.lit(int(_low(k + 1)))).alias("string")) for k in range(DEPTH + 1)])
-    parts = strings.select(F.explode(lengths).alias("part"), "n").groupBy("part").agg(F.sum("n").alias("n"))
-    frequent = F.col("n") >= total * least_string
-    contexts = parts.groupBy(F.col("part.length").alias("length"), F.shiftright("part.string", 8).alias("context")) \
-        .agg(F.sum("n").alias("total"), F.count("*").alias("kinds"),
-             F.collect_list(F.when(frequent, F.struct(F.col("part.string").bitwiseAND(F.lit(255)).alias("next"), "n"))).alias("nexts")) \
-        .where(F.col("total") >= total * least_string)
-    rows = contexts.select("length", "context", "total", "kinds", F.explode_outer("nexts").alias("one")) \
-        .select("length", "context", "total", "kinds", "one.next", "one.n")
-    return SuffixTree(rows.toArrow().to_pandas(), least_gain)
+    whole = strings.groupBy("string").agg(F.sum("n").alias("n"))
+    parts = settle(whole.select(F.explode(lengths).alias("part"), "n").groupBy("part").agg(F.sum("n").alias("n"))
+                   .select("part.length", "part.string", "n"))
+    beside = W.partitionBy("context")
+    found = None
+    for length in range(DEPTH + 1):
+        level = parts.where(F.col("length") == length).select("string", "n", F.shiftright("string", 8).alias("context"),
+                                                              F.col("string").bitwiseAND(F.lit(int(_low(length)))).alias("suffix"))
+        level = level.withColumn("shorter", F.lit(1 / 256)) if found is None \
+            else level.join(found.select(F.col("string").alias("suffix"), F.col("p").alias("shorter")), "suffix")
+        # Each kind of next character counts once more, for the shorter context.
+        level = level.withColumn("total", F.sum("n").over(beside)).withColumn("kinds", F.count_if(F.col("n") > 0).over(beside)) \
+            .withColumn("own", F.when(F.col("total") > 0, (F.col("n") + F.col("kinds") * F.col("shorter")) / (F.col("total") + F.col("kinds")))
+                        .otherwise(F.col("shorter"))) \
+            .withColumn("gain", F.sum(F.col("n") * F.log(F.col("own") / F.col("shorter"))).over(beside))
+        kept = F.lit(True) if length == 0 else F.col("gain") >= least_gain
+        found = level.select("string", F.when(kept, F.col("own")).otherwise(F.col("shorter")).alias("p"))
+    return found
 
 
 def score(docs: DataFrame, learned_from: Column) -> DataFrame:
@@ -177,28 +170,36 @@ def score(docs: DataFrame, learned_from: Column) -> DataFrame:
     every character is equally likely.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    counts = settle(count_corpus(docs.where(learned_from)))
-    words = counts.where("word is not null").select("word", "n")
+    texts = in_chunks(docs, learned_from)
+    counted = scratch_dir(spark, "counts")
+    count_corpus(texts).write.parquet(counted)
+    counts = spark.read.parquet(counted)
+    words = settle(counts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = words.where(F.col("n") >= tokens * LEAST_WORD).toArrow().to_pandas() if tokens else pd.DataFrame({"word": [], "n": []})
-    shared = spark.sparkContext.broadcast((grow(counts), {bytes(w): float(np.log10(n + 1)) for w, n in zip(common.word, common.n)}))
-
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, logs = shared.value
-        for batch in batches:
-            at = 0
-            for texts in chunks(batch["text"]):
-                texts_rows = batch.iloc[at: at + len(texts)]
-                at += len(texts)
-                known = [[logs[w] for w in text if w in logs] for text in texts]
-                yield pd.DataFrame({"row": texts_rows["row"], "doc_id": texts_rows["doc_id"], "n_tokens": [len(t) + 1 for t in texts],
-                                    "n_common": [len(k) for k in known], "common": [sum(k) for k in known], "score": tree.log10(texts),
-                                    "rare": [[w for w in text if w not in logs] for text in texts]})
+    shared = spark.sparkContext.broadcast({bytes(w): float(np.log10(n + 1)) for w, n in zip(common.word, common.n)})
+    strings = counts.where("string is not null")
+    worth = strings.select("chunk", "string").join(grow(strings).select("string", F.log10("p").alias("log")), "string")
+
+    def scored(rows: pd.DataFrame, worth: pd.DataFrame) -> pd.DataFrame:
+        logs, worth = shared.value, worth.sort_values("string")
+        keys, values = worth["string"].to_numpy(np.uint64), worth["log"].to_numpy()
+        found, at = [], 0
+        for part in chunks(rows["text"]):
+            own = rows.iloc[at: at + len(part)]
+            at += len(part)
+            known = [[logs[w] for w in text if w in logs] for text in part]
+            seen, begins = windows(part)
+            found.append(pd.DataFrame({"row": own["row"], "doc_id": own["doc_id"], "n_tokens": [len(t) + 1 for t in part],
+                                       "n_common": [len(k) for k in known], "common": [float(sum(k)) for k in known],
+                                       "score": np.add.reduceat(values[np.searchsorted(keys, seen)], begins),
+                                       "rare": [[w for w in text if w not in logs] for text in part]}))
+        return pd.concat(found)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     folder = scratch_dir(spark, "scored")
-    docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text") \
-        .mapInPandas(scored, f"row long, doc_id {kind}, n_tokens long, n_common long, common double, score double, rare array<binary>") \
+    texts.select("chunk", "row", "doc_id", "text").groupBy("chunk").cogroup(worth.groupBy("chunk")) \
+        .applyInPandas(scored, f"row long, doc_id {kind}, n_tokens long, n_common long, common double, score double, rare array<binary>") \
         .write.parquet(folder)
     read = spark.read.parquet(folder)
     # The end token is known if any text was learned from.

@@ -81,5 +81,17 @@ def test_suffix_tree_counts_words_and_sums_to_one(spark):
         tokens = [*(text or "").lower().split(), "\n"]
         want = sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in tokens)
         assert math.isclose(got[i].base_score, want) and got[i].n_known == sum(t in counts for t in tokens) and got[i].score < 0
-    tree = suffix_model.grow(suffix_model.count_corpus(docs))
-    assert math.isclose(tree.probabilities(np.arange(256, dtype=np.uint64) + np.uint64(int.from_bytes(b"the c") << 8)).sum(), 1)
+    # Every character after "the c", seen there or not.
+    after = int.from_bytes(b"the c") << 8
+    strings = suffix_model.count_corpus(suffix_model.in_chunks(docs, F.lit(True))).where("string is not null").select("string", "n")
+    asked = spark.range(after, after + 256).select(F.col("id").alias("string"), F.lit(0).cast("long").alias("n"))
+    found = suffix_model.grow(strings.unionByName(asked)).where(F.col("string").between(after, after + 255)).collect()
+    assert len(found) == 256 and math.isclose(sum(r.p for r in found), 1)
+
+
+def test_rare_strings_count_however_large_the_corpus(spark):
+    # 20 million made-up characters, in which one word occurs three times.
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.repeat(F.lit("ab "), 35_000).alias("text")) \
+        .union(spark.createDataFrame([(i, "zyxwv") for i in (1000, 1001, 1002)], "doc_id long, text string"))
+    got = {r.doc_id: r.score for r in suffix_model.score(docs, F.col("doc_id") != 1002).where("doc_id >= 1000").collect()}
+    assert got[1002] > -9
