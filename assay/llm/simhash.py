@@ -5,8 +5,7 @@ shingles.  Two fingerprints that differ in at most ``distance`` of 64 bits
 differ in at most ``distance`` of 8 bytes, so they agree on at least
 ``8 - distance`` bytes in place.  An inverted index over every choice of that
 many byte positions therefore meets each such pair at least once.  Inside an
-index entry, the bytes that two fingerprints share are counted, pairs below
-the guaranteed number are passed over, and the bit distance decides.
+index entry the bit distance decides.
 """
 
 from __future__ import annotations
@@ -58,15 +57,13 @@ def groups_within(marks: np.ndarray, distance: int) -> np.ndarray:
     Members leave the search once they are reached, so a dense group costs one
     pass and no list of its pairs is ever made.
     """
-    in_place = marks.view(np.uint8).reshape(-1, 8)
     first, left = np.arange(len(marks)), np.arange(len(marks))
     while len(left):
         root, left = left[0], left[1:]
         reached = [root]
         while reached and len(left):
             one = reached.pop()
-            shared = (in_place[left] == in_place[one]).sum(axis=1)
-            near = (shared >= 8 - distance) & (np.bitwise_count(marks[left] ^ marks[one]) <= distance)
+            near = np.bitwise_count(marks[left] ^ marks[one]) <= distance
             found, left = left[near], left[~near]
             first[found] = root
             reached.extend(found)
