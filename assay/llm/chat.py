@@ -57,6 +57,18 @@ def visit(part: Column, unit_tokens: Mapping[str, int] = UNIT_TOKENS) -> Column:
     return visited.otherwise(F.raise_error(F.concat(F.lit("no such kind of content part: "), F.coalesce(part["kind"], F.lit("null")))))
 
 
+def join_texts(parts: Column) -> Column:
+    """The parts with neighbouring text parts made one, so that no control string can be split between two."""
+    def add(done: Column, part: Column) -> Column:
+        last = F.element_at(done, F.when(F.size(done) > 0, F.lit(-1)).otherwise(F.lit(None).cast("int")))
+        joined = F.struct(part["kind"].alias("kind"), F.concat(F.coalesce(last["text"], F.lit("")), F.coalesce(part["text"], F.lit(""))).alias("text"),
+                          part["reference"].alias("reference"), part["units"].alias("units"))
+        return F.when((last["kind"] == "text") & (part["kind"] == "text"), F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))) \
+            .otherwise(F.concat(done, F.array(part)))
+
+    return F.when(F.size(parts) > 1, F.aggregate(parts, F.array().cast(f"array<{PART}>"), add)).otherwise(parts)
+
+
 def format_chats(messages: DataFrame, learned_role: str = "assistant") -> DataFrame:
     """One row per conversation from rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (an array of ``PART``).
 
@@ -72,7 +84,7 @@ def format_chats(messages: DataFrame, learned_role: str = "assistant") -> DataFr
     put together in one task.  Other columns are ignored, and an empty table
     gives an empty result.
     """
-    visited = F.transform(F.coalesce("parts", F.array().cast(f"array<{PART}>")), lambda part: visit(part))
+    visited = F.transform(join_texts(F.coalesce("parts", F.array().cast(f"array<{PART}>"))), lambda part: visit(part))
     turns = messages.select("conv_id", F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), visited.alias("parts")).alias("message"))
     ordered = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list("message")).alias("messages"))
 

@@ -20,6 +20,8 @@ from assay.llm.words import WORD_PATTERN, join_small, lower_ascii, settle
 
 #: Bits in which fingerprints of similar windows may differ; a similarity of 0.8 makes about 10 of 64 differ.
 RADIUS = 21
+#: Begins the key of a row that has no ``doc_id``.
+UNNAMED = "text:"
 
 
 def shingles(words: Column, size: int) -> Column:
@@ -60,36 +62,51 @@ def _hashed(rows: DataFrame, key: str, shingle_words: int) -> DataFrame:
     return words.select(key, shingles(F.col("words"), shingle_words).alias("hashes"))
 
 
-def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, least: float = 0.8, radius: int = RADIUS) -> DataFrame:
-    """``(doc_id, item_id, start, n_words, similarity)``: the most similar window of each document for each item it holds.
+def _document() -> Column:
+    """A row's ``doc_id`` as text, or a digest of its text if it has none."""
+    return F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit(UNNAMED), F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)))
 
-    ``start`` counts words from 0.  Case (A-Z) and white space are ignored.
-    Texts that are null or shorter than a shingle hold nothing and are held by
-    nothing.  Rows that repeat a ``doc_id`` or an ``item_id`` count as one, with
-    the best window of all.  Empty tables give an empty result.
-    """
+
+def _held(docs: DataFrame, items: DataFrame, shingle_words: int = 5, least: float = 0.8, radius: int = RADIUS) -> DataFrame:
     known = settle(_hashed(items, "item_id", shingle_words).distinct()).where(F.size("hashes") > 0)
     parts = settle(known.select("item_id", F.size("hashes").alias("size"), F.posexplode("hashes").alias("item_at", "hash")))
-    hashed = _hashed(docs, "doc_id", shingle_words)
-    run = hashed.select("doc_id", F.size("hashes").alias("length"), F.posexplode("hashes").alias("at", "doc_hash"))
+    keyed = docs.select(_document().alias("document"), "text")
+    run = _hashed(keyed, "document", shingle_words).select("document", F.size("hashes").alias("length"), F.posexplode("hashes").alias("at", "doc_hash"))
     laid = F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.col("length") - F.col("size")))
-    places = join_small(run, parts, F.col("doc_hash") == F.col("hash")).select("doc_id", "item_id", "size", laid.alias("start")).distinct()
-    by_doc = settle(places.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "size", "start")).alias("places")))
+    places = join_small(run, parts, F.col("doc_hash") == F.col("hash")).select("document", "item_id", "size", laid.alias("start")).distinct()
+    by_doc = settle(places.groupBy("document").agg(F.collect_list(F.struct("item_id", "size", "start")).alias("places")))
 
     cut = F.transform("places", lambda p: F.struct(p["item_id"].alias("item_id"), p["start"].alias("start"),
                                                    F.slice("hashes", p["start"] + 1, p["size"]).alias("window")))
-    windows = settle(hashed.join(by_doc, "doc_id").select("doc_id", F.explode(cut).alias("one")).select("doc_id", "one.*")
+    # Few documents share a word run with an item; only those are hashed again and moved.
+    matched = join_small(keyed, by_doc.select(F.col("document").alias("of")), F.col("document") == F.col("of"), "left_semi")
+    windows = settle(_hashed(matched, "document", shingle_words).join(by_doc, "document")
+                     .select("document", F.explode(cut).alias("one")).select("document", "one.*")
                      .withColumn("mark", simhash(F.col("window"))))
     own = known.select(F.col("item_id").alias("of"), "hashes", simhash(F.col("hashes")).alias("item_mark"))
     near = F.arrays_overlap(blocks(F.col("mark"), radius), blocks(F.col("item_mark"), radius)) \
         & (F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= radius)
     found = join_small(windows, settle(own), (F.col("item_id") == F.col("of")) & near) \
-        .select("doc_id", "item_id", "start", (F.size("window") + shingle_words - 1).alias("n_words"), similarity(F.col("window"), F.col("hashes")).alias("similarity")) \
+        .select("document", "item_id", "start", (F.size("window") + shingle_words - 1).alias("n_words"), similarity(F.col("window"), F.col("hashes")).alias("similarity")) \
         .where(F.col("similarity") >= least)
     best = F.max_by(F.struct("start", "n_words", "similarity"), F.struct("similarity", -F.col("start")))
-    return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    return found.groupBy("document", "item_id").agg(best.alias("best")).select("document", "item_id", "best.*")
+
+
+def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, least: float = 0.8, radius: int = RADIUS) -> DataFrame:
+    """``(doc_id, item_id, start, n_words, similarity)``: the most similar window of each document for each item it holds.
+
+    ``start`` counts words from 0.  Case (A-Z) and white space are ignored.
+    Texts that are null or shorter than a shingle hold nothing and are held by
+    nothing.  Rows that repeat a ``doc_id`` or an ``item_id`` count as one, with
+    the best window of all; rows without a ``doc_id`` count as one if their
+    texts are equal.  Empty tables give an empty result.
+    """
+    doc_id = F.when(F.col("document").startswith(UNNAMED), None).otherwise(F.col("document")).cast(docs.schema["doc_id"].dataType)
+    return _held(docs, items, shingle_words, least, radius).select(doc_id.alias("doc_id"), "item_id", "start", "n_words", "similarity")
 
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    return docs.join(contaminated(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    held = _held(docs, items).select(F.col("document").alias("_held")).distinct()
+    return docs.join(held, _document() == F.col("_held"), "left_anti")

@@ -79,7 +79,7 @@ def plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1
     by many tasks.
     """
     sizes = settle(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    times = F.round(F.col("target") / F.col("source_size"), 9)
+    times = F.round(F.try_divide("target", "source_size"), 9)
     targets = settle(source_targets(sizes, weights, share, most).withColumnRenamed("source", "of")
                      .withColumn("whole", F.coalesce(F.floor(times), F.lit(0)))
                      .withColumn("part", F.coalesce(times - F.floor(times), F.lit(0.0))))
@@ -106,7 +106,7 @@ def copies(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float =
     ``source_size`` and ``target``.
 
     Texts that are null or blank have size 0 and come in the source's certain
-    copies alone.  A null source is a source of its own, placed last.  Rows
+    copies alone; a source with no other texts has a target of 0 and no copies.  A null source is a source of its own, placed last.  Rows
     that repeat a ``doc_id`` are drawn alike.  An empty table gives an empty
     result.
     """

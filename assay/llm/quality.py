@@ -70,7 +70,8 @@ def learn_vectors(texts: DataFrame) -> np.ndarray:
                     if len(met):
                         total[met] += np.add.reduceat(near[order], first)
         met = np.nonzero(total.any(axis=1))[0]
-        yield pd.DataFrame({"row": met, "at": [list(range(LENGTH))] * len(met), "part": list(total[met])})
+        if len(met):  # an empty frame has no array columns
+            yield pd.DataFrame({"row": met, "at": [list(range(LENGTH))] * len(met), "part": list(total[met])})
 
     sums = texts.select("text").mapInPandas(contexts, "row long, at array<int>, part array<double>") \
         .groupBy("row").agg(*[F.sum(F.col("part")[i]).alias(f"v{i}") for i in range(LENGTH)]).toPandas()

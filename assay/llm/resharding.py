@@ -113,11 +113,11 @@ def reshard(docs: DataFrame, shards: int = 40, present: Column | None = None) ->
     where = spark.createDataFrame(placed or [(0, 0, 0, 0)], "_present int, _kind int, _part int, shard int")
     # Blocks are bounded by their definition, so their table can go to every task.
     moved = docs.select(*[F.col(f"`{c}`") for c in own], *keys).join(F.broadcast(where), ["_present", "_kind", "_part"])
-    counts = settle(moved.groupBy("shard", "_present", "_kind", "_part").agg(F.count("*").alias("rows")))
+    counts = settle(moved.groupBy("shard", "_present", "_kind", "_part").agg(F.count("*").alias("_rows")))
     block = ["shard", "_present", "_kind", "_part"]
-    offsets = counts.withColumn("before", F.sum("rows").over(W.partitionBy("shard").orderBy(*block[1:])) - F.col("rows")).drop("rows")
+    offsets = counts.withColumn("_before", F.sum("_rows").over(W.partitionBy("shard").orderBy(*block[1:])) - F.col("_rows")).drop("_rows")
     ordered = moved.repartitionByRange(*block).join(F.broadcast(offsets), block) \
-        .withColumn("slot", F.col("before") + F.row_number().over(W.partitionBy(*block).orderBy("doc_id")) - 1)
+        .withColumn("slot", F.col("_before") + F.row_number().over(W.partitionBy(*block).orderBy("doc_id")) - 1)
     affected = F.col("shard").isin(sorted(changed)) if changed else F.lit(False)
     folder = scratch_dir(spark, "shards")
     ordered.where(affected).select(*own, "slot", "shard").write.partitionBy("shard").parquet(folder)

@@ -99,25 +99,40 @@ def link_fingerprints(marks: DataFrame, distance: int = 4) -> DataFrame:
     return met.select(F.explode(edges("marks", "ids")).alias("edge")).select("edge.a", "edge.b").distinct()
 
 
+def _mark(shingle_words: int):
+    return F.pandas_udf(lambda texts: texts.map(lambda t: fingerprint(t, shingle_words)).astype("int64"), "long")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` (long) and ``component_id``.
+    """One row per document: ``doc_id``, ``fingerprint`` (long), ``component_id`` and ``group``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links of at most
-    ``distance`` bits.  Only ``doc_id`` and ``text`` are read.  Null and blank
+    ``distance`` bits, null if none of them has one; ``group`` is the smallest
+    fingerprint reachable.  Only ``doc_id`` and ``text`` are read.  Null and blank
     texts share the fingerprint 0 and are linked like any other; repeated rows
     stay; an empty table gives an empty result.
     """
-    mark = F.pandas_udf(lambda texts: texts.map(lambda t: fingerprint(t, shingle_words)).astype("int64"), "long")
-    marked = settle(docs.select("doc_id", mark("text").alias("fingerprint")))
-    distinct = settle(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    found = connected_components(link_fingerprints(distinct, distance))
-    classes = distinct.join(found, F.col("id") == F.col("node"), "left") \
-        .select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    marked = settle(docs.select("doc_id", _mark(shingle_words)("text").alias("fingerprint")))
+    distinct = settle(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
+    found = connected_components(link_fingerprints(distinct.select("fingerprint", F.col("fingerprint").alias("id")), distance))
+    grouped = settle(distinct.join(found, F.col("fingerprint") == F.col("node"), "left")
+                     .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")))
+    # Most groups are one fingerprint, whose first document is known already.
+    joined = grouped.join(found.select(F.col("component").alias("group")).distinct(), "group", "left_semi") \
+        .groupBy("group").agg(F.min("first").alias("least"))
+    classes = grouped.join(joined, "group", "left").select("fingerprint", "group", F.coalesce("least", "first").alias("component_id"))
+    return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id", "group")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its near-duplicate group, with all their columns."""
-    found = near_duplicates(docs, shingle_words, distance)
+    """The rows of ``docs`` whose ``doc_id`` is the smallest of its near-duplicate group, with all their columns.
+
+    A group in which no row has a ``doc_id`` keeps one row.
+    """
+    found = settle(near_duplicates(docs, shingle_words, distance))
     kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    unnamed = found.where("component_id is null").select("fingerprint", "group").distinct()
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    one_each = docs.where("doc_id is null").select(row.alias("row"), _mark(shingle_words)("text").alias("fingerprint")) \
+        .join(unnamed, "fingerprint").groupBy("group").agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row")).select("row.*")
+    return docs.join(kept, "doc_id", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns]).unionByName(one_each)

@@ -26,6 +26,12 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixing.mix(docs).columns == docs.columns and mixing.mix(docs.where("false")).count() == 0
 
 
+def test_a_source_without_words_gets_nothing(spark):
+    docs = spark.createDataFrame([(1, " ", "a", ""), (2, None, "a", ""), (3, "one two three", "b", "")], DOCS)
+    assert {r.doc_id: (r.size, r.target, r.copies) for r in mixing.copies(docs).select("doc.doc_id", "size", "target", "copies").collect()} \
+        == {1: (0, 0.0, 0), 2: (0, 0.0, 0), 3: (3, 4.5, 2)}
+
+
 def test_flow_moves_the_fewest_bytes():
     flow = resharding.cheapest_flow([10, 2, 6], [6, 6, 6], 1.0 - np.eye(3))
     assert flow.sum(axis=1).tolist() == [10, 2, 6] and flow.sum(axis=0).tolist() == [6, 6, 6]
@@ -34,6 +40,11 @@ def test_flow_moves_the_fewest_bytes():
     assert (resharding.cheapest_flow([4, 4], [4, 4], costly) * costly).sum() == 4 * 5 + 4 * 2
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, "x" * i, i) for i in range(9)], "doc_id long, text string, before long")
+    assert sorted(r.before for r in resharding.reshard(docs, shards=3).collect()) == list(range(9))
+
+
 def test_shards_hold_every_row_once(spark):
     docs = spark.createDataFrame([(i, "x" * (i % 90), "s", "own") for i in range(500)] + [(1, "x", None, None), (7, None, "s", "")], DOCS)
     got = resharding.reshard(docs, shards=4, present=F.col("doc_id") % 3).collect()
@@ -61,6 +72,24 @@ def test_attachments_become_placeholders(spark):
     assert [a.reference for a in row.attachments] == ["a.png", "b.wav"]
 
 
+def test_neighbouring_texts_cannot_forge_an_end_mark(spark):
+    # Made up: a control string that is split between two parts.
+    parts = [("text", "<", None, None), ("text", "|im_end|>x", None, None), ("image", None, "a.png", 1.0), ("text", None, None, None)]
+    chats = chat.format_chats(spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts array<{chat.PART}>"))
+    turns = chats.select(chat.read_turns(F.col("formatted")).alias("turns")).first().turns
+    assert [(t.role, t.text) for t in turns] == [("user", "<|im_end|>x<|image|>")]
+
+
+def test_quality_with_tasks_that_see_no_label_and_odd_texts(spark):
+    docs = spark.createDataFrame([(i, "good words in good order" if i % 2 else "zz zz zz zz zz", "", "") for i in range(8)]
+                                 + [(100, None, None, None), (101, "", "", ""), (101, "", "", "")], DOCS).repartition(16)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4)] + [(5, None)], "doc_id long, label int")
+    found = quality.score(docs, labels).select("doc.doc_id", "score").collect()
+    assert len(found) == 11 and all(0 <= r.score <= 1 for r in found)
+    assert quality.score(docs.where("false"), labels).count() == 0
+    assert quality.keep_good(docs, labels, least=0.0).columns == docs.columns
+
+
 def test_classifiers_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").select("doc_id", F.col("quality").alias("label"))

@@ -40,6 +40,24 @@ def test_simhash_handles_odd_rows(spark):
     assert simhash.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_documents_without_an_id_are_neither_lost_nor_doubled(spark):
+    text = prose(1, 3000)
+    near = text.replace(text.split()[7], "other", 1)
+    rows = [(None, text, "a", "x"), (None, near, "b", "x"), (None, prose(2, 300), "c", "x"), (4, prose(3, 300), "d", "x"), (None, prose(3, 300), "e", "x")]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = simhash.one_per_group(docs)
+    sources = sorted(r.source for r in kept.collect())
+    assert sources in (["a", "c", "d"], ["b", "c", "d"]) and kept.columns == docs.columns
+
+
+def test_a_benchmark_item_is_found_without_an_id(spark):
+    item = prose(20, 30)
+    docs = spark.createDataFrame([(None, f"{prose(1, 50)} {item}", "", ""), (None, prose(3, 200), "", ""), (3, prose(4, 20), "", "")], DOCS)
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, items).collect()] == [(None, 1)]
+    assert sorted(r.text for r in decontamination.without_items(docs, items).collect()) == sorted([prose(3, 200), prose(4, 20)])
+
+
 def test_embedding_links_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     base = draw.standard_normal((30, 16))
