@@ -390,3 +390,36 @@ def contract_coverage(spark, base_dir) -> DataFrame:
 
 def load_health(spark, base_dir) -> DataFrame:
     return reconcile.load_health(_t(spark, base_dir))
+
+
+# Changes over time, prices and names
+def profit_by_account_history(spark, base_dir) -> DataFrame:
+    return profit.profit_by_account_history(_t(spark, base_dir))
+
+
+def profit_statement(spark, base_dir) -> DataFrame:
+    return profit.profit_statement(_t(spark, base_dir))
+
+
+def missing_contract_trend(spark, base_dir) -> DataFrame:
+    return contracts.missing_contract_trend(_t(spark, base_dir))
+
+
+def gold_master_differences(spark, base_dir) -> DataFrame:
+    return pipeline.gold_master_differences(_t(spark, base_dir))
+
+
+def account_prices(spark, base_dir) -> DataFrame:
+    return prices.account_prices(_t(spark, base_dir), as_of=AS_OF)
+
+
+def missing_contract_savings(spark, base_dir) -> DataFrame:
+    return prices.missing_contract_savings(_t(spark, base_dir), as_of=AS_OF)
+
+
+def partner_name_check(spark, base_dir) -> DataFrame:
+    return linkage.partner_name_check(_t(spark, base_dir))
+
+
+def entity_id_suggestions(spark, base_dir) -> DataFrame:
+    return linkage.entity_id_suggestions(_t(spark, base_dir))

@@ -99,18 +99,18 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
     return reduced.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in payload])
 
 
-def latest_changes(changes: DataFrame, key: Column, order: list[Column], op: Column, values: list[str],
+def latest_changes(changes: DataFrame, key: Column, order: list[Column | str], op: Column, values: list[str],
                    key_name: str = "cust_acct_id", accepted_ops=("I", "U", "D")) -> DataFrame:
     """The latest accepted change of each key, deletes included, with its operation as ``__op``."""
     scoped = changes.where(op.isin(list(accepted_ops))).select(
         key.alias(key_name), op.alias("__op"), F.struct(*order).alias("__ord"),
-        *[F.col(v) for v in values if v != key_name])
+        *[v for v in values if v != key_name])
     payload = ["__op"] + [v for v in values if v != key_name]
     reduced = scoped.groupBy(key_name).agg(F.max_by(F.struct(*payload), F.col("__ord")).alias("__row"))
-    return reduced.select(key_name, *[F.col(f"__row.{v}").alias(v) for v in payload])
+    return reduced.select(key_name, *[f"__row.{v}" for v in payload])
 
 
-def upsert(changes: DataFrame, key: Column, order: list[Column], op: Column, values: list[str],
+def upsert(changes: DataFrame, key: Column, order: list[Column | str], op: Column, values: list[str],
            key_name: str = "cust_acct_id", delete_code: str = "D",
            accepted_ops=("I", "U", "D")) -> DataFrame:
     """Apply a change stream to an empty table: the latest change per key wins, deletes remove.
@@ -122,7 +122,7 @@ def upsert(changes: DataFrame, key: Column, order: list[Column], op: Column, val
     return latest.where(F.col("__op") != F.lit(delete_code)).drop("__op")
 
 
-def build_scd2(changes: DataFrame, key: Column, day: Column, order: list[Column], op: Column,
+def build_scd2(changes: DataFrame, key: Column, day: Column, order: list[Column | str], op: Column,
                tracked: list[str], key_name: str = "cust_acct_id", delete_code: str = "D") -> DataFrame:
     """Type-2 history from a change stream.
 

@@ -20,23 +20,39 @@ import math
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from assay.functions.similarity import score_matrix
-from assay.functions.text import WHITE_SPACE_CLASS, strip_white, tokens
+from assay.functions.similarity import score_matrix, score_pairs
+from assay.functions.text import tokens
 
 DEFAULT_BLOCK = 1024
 # Tasks that share the block pairs; each scores its pairs one after another.
 MOST_TASKS = 4096
 JACCARD_THRESHOLD = 0.25
 SCORE_THRESHOLD = 0.85
+#: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def normalise(column: str):
-    """Keep ASCII letters, digits and white space; strip the ends; lower-case."""
-    kept = F.regexp_replace(F.col(column), f"[^a-zA-Z0-9{WHITE_SPACE_CLASS}]", "")
-    return F.lower(strip_white(kept))
+    """Keep ASCII letters, digits and white space; strip spaces at the ends; lower-case."""
+    return F.lower(F.trim(F.regexp_replace(F.col(column), r"[^a-zA-Z0-9\x20\x09-\x0D]", "")))
+
+
+def _scored(names: list[str]) -> list[str]:
+    """Names as they are scored: without any white space at the ends."""
+    return [name.strip(WHITE_SPACE) for name in names]
+
+
+@F.pandas_udf(DoubleType())
+def name_score(left: pd.Series, right: pd.Series) -> pd.Series:
+    """The similarity of each normalised name to the one beside it; null if either is null."""
+    both = left.notna() & right.notna()
+    scores = pd.Series(index=left.index, dtype="float64")
+    scores[both] = score_pairs(_scored(left[both].tolist()), _scored(right[both].tolist()))
+    return scores
 
 
 def distinct_names(df: DataFrame, column: str, alias: str) -> DataFrame:
@@ -53,7 +69,7 @@ def _score_block(pdf: pd.DataFrame) -> pd.DataFrame:
     right_rows = pdf.loc[pdf["side"] == 1, ["clean", "name"]].sort_values("name", kind="stable")
     if not left or right_rows.empty:
         return pd.DataFrame({"left_clean": [], "right_clean": [], "right_name": [], "jaro_winkler": []})
-    scores = score_matrix(left, right_rows["clean"].tolist())
+    scores = score_matrix(_scored(left), _scored(right_rows["clean"].tolist()))
     best = scores.argmax(axis=1)  # first maximum = smallest raw right name among ties
     return pd.DataFrame({
         "left_clean": left,
@@ -126,8 +142,12 @@ def accept(best: DataFrame, block_words: list[str] | None = None, jaccard_thresh
     cleaned = best.withColumns({"left_clean": remove_words(F.col("left_clean"), words),
                                 "right_clean": remove_words(F.col("right_clean"), words)})
     scored = cleaned.withColumn("jaccard", jaccard(F.col("left_clean"), F.col("right_clean")))
-    return scored.where((F.col("jaccard") > 0) & ((F.col("jaccard") >= jaccard_threshold)
-                                                  | (F.col("jaro_winkler") >= score_threshold)))
+    return scored.where(agrees(jaccard_threshold, score_threshold))
+
+
+def agrees(jaccard_threshold: float = JACCARD_THRESHOLD, score_threshold: float = SCORE_THRESHOLD) -> Column:
+    """Whether a scored pair shares a token and reaches either threshold."""
+    return (F.col("jaccard") > 0) & ((F.col("jaccard") >= jaccard_threshold) | (F.col("jaro_winkler") >= score_threshold))
 
 
 def blocked_matches(left: DataFrame, left_col: str, right: DataFrame, right_col: str,
@@ -170,7 +190,7 @@ def _score_cells(batches):
     for batch in batches:
         for lefts, rights in zip(batch["lefts"], batch["rights"]):
             names = [r["clean"] for r in rights]
-            scores = score_matrix(list(lefts), names)
+            scores = score_matrix(_scored(lefts), _scored(names))
             best = scores.argmax(axis=1)  # first maximum = smallest raw right name among ties
             yield pd.DataFrame({"left_clean": lefts, "right_clean": [names[i] for i in best],
                                 "right_name": [rights[i]["name"] for i in best], "jaro_winkler": scores[range(len(best)), best]})

@@ -38,11 +38,10 @@ ACCOUNT_FEED_RULES = (
 
 def check_quality(df: DataFrame, rules=ACCOUNT_FEED_RULES) -> DataFrame:
     """Add ``dq_details`` (failed rule names) and ``dq_record_status`` (valid/invalid)."""
-    failed = [F.when(~F.coalesce(r.column(), F.lit(False)), F.lit(r.name)) for r in rules]
-    details = F.array_compact(F.array(*failed)) if failed else F.array().cast("array<string>")
-    checked = df.withColumn("dq_details", details)
-    return checked.withColumn("dq_record_status",
-                              F.when(F.size("dq_details") == 0, F.lit(VALID)).otherwise(F.lit(INVALID)))
+    failed = ", ".join(f"if(coalesce({r.predicate}, false), null, '{r.name}')" for r in rules)
+    details = F.expr(f"array_compact(array({failed}))" if rules else "cast(array() as array<string>)")
+    return df.withColumn("dq_details", details) \
+        .withColumn("dq_record_status", F.expr(f"if(size(dq_details) = 0, '{VALID}', '{INVALID}')"))
 
 
 def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -58,18 +57,16 @@ def fingerprint(columns: list[str], delimiter: str | None = None) -> Column:
     The default joins values with no separator, as the source does, so
     ('ab', 'c') and ('a', 'bc') collide; pass a delimiter for a safer digest.
     """
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in columns]
-    joined = F.concat_ws(delimiter, *parts) if delimiter is not None else F.concat(*parts)
-    return F.md5(joined)
+    parts = ", ".join(f"coalesce(cast(`{c}` as string), 'null')" for c in columns)
+    return F.md5(F.array_join(F.expr(f"array({parts})"), delimiter or ""))
 
 
 def dedupe(df: DataFrame, columns: list[str], survivor_order: list[Column], carry: list[str]) -> DataFrame:
     """One row per distinct ``columns`` (nulls equal); ``carry`` columns come from
     the row with the smallest ``survivor_order``.  A partial aggregate, so
     repeated rows collapse map-side before the shuffle."""
-    order = F.struct(*survivor_order)
-    reduced = df.groupBy(*columns).agg(F.min_by(F.struct(*[F.col(c) for c in carry]), order).alias("__row"))
-    return reduced.select(*columns, *[F.col(f"__row.{c}").alias(c) for c in carry])
+    reduced = df.groupBy(*columns).agg(F.min_by(F.struct(*carry), F.struct(*survivor_order)).alias("__row"))
+    return reduced.select(*columns, *[f"__row.{c}" for c in carry])
 
 
 def quality_summary(checked: DataFrame, rules=ACCOUNT_FEED_RULES) -> DataFrame:

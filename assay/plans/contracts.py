@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from assay.functions.codes import (PHS_CLASSES, PROGRAMME_CLASSES, WAC_CLASS, expansion_flag, is_active, is_live,
                                    participation_flag)
+from assay.functions.text import utc_day_text
 from assay.operators.changes import DuplicateSourceError, merge_update, one_row_per_key
 from assay.operators.joins import anti, join_low_cardinality, semi
 
@@ -33,7 +34,7 @@ HELD_COLUMNS = ["cust_acct_id", "cntrct_lead_id", "lead_name", "lead_type", "prt
                 "cont_prefd"]
 
 
-def held_contracts(t) -> DataFrame:
+def _held_rows(t) -> DataFrame:
     """Eligibility rows of ordering accounts joined to account and lead attributes.
 
     Every match is a row (repeated holdings or lead ids multiply).  Accounts
@@ -50,8 +51,13 @@ def held_contracts(t) -> DataFrame:
         .select("cust_acct_id")
     eligible = anti(eligible, bad_class, "cust_acct_id")
     leads = t.leads.select(F.col("lead_unformatted").alias("cntrct_lead_id"), "lead_name", "lead_type")
-    held = t.holdings.select("cust_acct_id", "cntrct_lead_id", "prty_cont", "markup_cont", "cont_prefd")
-    return held.join(eligible, "cust_acct_id").join(leads, "cntrct_lead_id").select(HELD_COLUMNS)
+    held = t.holdings.select("cust_acct_id", "cntrct_lead_id", "prty_cont", "markup_cont", "cont_prefd", "loaded_at")
+    return held.join(eligible, "cust_acct_id").join(leads, "cntrct_lead_id")
+
+
+def held_contracts(t) -> DataFrame:
+    """The contracts that eligible ordering accounts hold, one row per match."""
+    return _held_rows(t).select(HELD_COLUMNS)
 
 
 def held_lead_list(t, held: DataFrame | None = None) -> DataFrame:
@@ -185,6 +191,26 @@ def missing_phs_contracts(t) -> DataFrame:
         "status")
 
 
+def missing_contract_trend(t) -> DataFrame:
+    """Per programme and calendar month, how many expected pairs had been loaded by the month's end, and how many had not.
+
+    A pair counts from the month in which it was first loaded.  Pairs are
+    counted by that month first, so what is summed up over time has one row per
+    month.
+    """
+    month = lambda loaded_at: F.trunc(utc_day_text(loaded_at).cast("date"), "month")
+    pairs = [t.derived(f"expected_{p.lower()}_pairs", build).select(F.lit(p).alias("program"), "cust_acct_id", "lead").distinct()
+             for p, build in (("WAC", expected_wac_pairs), ("PHS", expected_phs_pairs))]
+    first = _held_rows(t).groupBy("cust_acct_id", F.col("cntrct_lead_id").alias("lead")).agg(month(F.min("loaded_at")).alias("month"))
+    counted = pairs[0].unionByName(pairs[1]).join(first, ["cust_acct_id", "lead"], "left").groupBy("program", "month").agg(F.count(F.lit(1)).alias("pairs"))
+    calendar = t.holdings.select(month("loaded_at").alias("month"), F.explode(F.array(F.lit("WAC"), F.lit("PHS"))).alias("program")).distinct()
+    both = calendar.join(counted, ["program", "month"], "full_outer").withColumn("pairs", F.coalesce("pairs", F.lit(0)))
+    program = Window.partitionBy("program")
+    held = F.sum(F.when(F.col("month").isNotNull(), F.col("pairs")).otherwise(0)).over(program.orderBy("month"))
+    return both.select("program", "month", F.sum("pairs").over(program).alias("expected_pairs"), held.alias("held_pairs")) \
+        .where("month is not null").withColumn("missing_pairs", F.col("expected_pairs") - F.col("held_pairs"))
+
+
 def wac_submission(t) -> DataFrame:
     """Submission rows adding the missing WAC contracts, with the fixed submission codes."""
     missing = t.derived("missing_wac_contracts", missing_wac_contracts) \
@@ -264,7 +290,7 @@ def contract_coverage(t) -> DataFrame:
                           "holding_count", (F.datediff(following, "until") - 1).alias("gap_days"))
 
 
-__all__ = ["main_lead_master_updates", "contract_coverage", "held_contracts", "held_lead_list", "program_account_list", "main_lead_assignment",
+__all__ = ["missing_contract_trend", "main_lead_master_updates", "contract_coverage", "held_contracts", "held_lead_list", "program_account_list", "main_lead_assignment",
            "accounts_with_main_lead", "eligible_leads", "expected_wac_pairs", "expected_phs_pairs",
            "missing_wac_contracts", "missing_phs_contracts", "wac_submission", "phs_submission",
            "adhoc_contracts", "adhoc_submission", "DuplicateSourceError"]

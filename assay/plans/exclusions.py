@@ -119,7 +119,7 @@ def program_violations(t) -> DataFrame:
     comments = t.ref_list("ineligible_lead").select(F.col("code").alias("__code"), F.col("detail").alias("comments"))
     joined = rows.join(comments, rows["lead"] == comments["__code"], "left")
     name = F.col("cntrct_lead_name")
-    flu99 = (F.substring(F.upper(name), 1, 3) == "FLU") & (F.col("prty_cont") == "99")
+    flu99 = (F.substring(F.upper(name), 1, 3) == "FLU") & F.coalesce(F.col("prty_cont") == "99", F.lit(False))
     group = F.col("natl_grp")
     excused_group_arm = ((group == EXCUSED_GROUP) & ~F.upper(name).isin(list(EXCUSED_LEAD_NAMES))
                          & ~name.contains("NBOR") & ~flu99)

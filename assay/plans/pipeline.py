@@ -158,3 +158,17 @@ def snapshot_change_rows(t) -> DataFrame:
     old_state = snapshot_state(tagged.where(F.col("__side") == "old"))
     values = [c for c in VALUE_COLUMNS if c != "cust_acct_id"]
     return diff_snapshots(old_state, new_state, "cust_acct_id", values)
+
+
+def gold_master_differences(t) -> DataFrame:
+    """Every value in which the gold account table differs from the account master, one row per account and column.
+
+    An account that only one of them has gives a single row, for its id.
+    """
+    gold = t.derived("silver_to_gold_upsert", silver_to_gold_upsert).select("cust_acct_id", F.struct("cust_acct_id", *TRACKED_COLUMNS).alias("gold"))
+    master = t.accounts.select("cust_acct_id", F.struct("cust_acct_id", *TRACKED_COLUMNS).alias("master"))
+    one = lambda c: F.struct(F.lit(c).alias("column_name"), F.col(f"gold.{c}").alias("gold_value"), F.col(f"master.{c}").alias("master_value"))
+    in_both = F.col("gold").isNotNull() & F.col("master").isNotNull()
+    pairs = F.when(in_both, F.array(*[one(c) for c in TRACKED_COLUMNS])).otherwise(F.array(one("cust_acct_id")))
+    return gold.join(master, "cust_acct_id", "full_outer").select("cust_acct_id", F.explode(pairs).alias("pair")).select("cust_acct_id", "pair.*") \
+        .where(~F.col("gold_value").eqNullSafe(F.col("master_value")))

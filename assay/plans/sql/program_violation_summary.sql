@@ -1,35 +1,2 @@
 -- Reference result of the program violation summary report.
-WITH held AS (
-  SELECT h.cust_acct_id, h.cntrct_lead_id, l.lead_name, l.lead_type, h.prty_cont, h.markup_cont, h.cont_prefd
-  FROM holdings h
-  JOIN accounts a ON h.cust_acct_id = a.cust_acct_id
-  JOIN leads l ON h.cntrct_lead_id = l.lead_unformatted
-  WHERE a.active_cust_ind = 'A' AND a.cust_chn_id <> '989'
-    AND (a.chnl_typ = '20' OR (a.chnl_typ = '50' AND right(a.cust_acct_name, 3) = 'PHS'))
-    AND NOT EXISTS (SELECT 1 FROM accounts b WHERE b.cust_acct_id = h.cust_acct_id
-                    AND b.acct_classification IS NOT NULL AND b.acct_classification NOT IN ('003', '004', '005'))
-), hll AS (
-  SELECT DISTINCT cntrct_lead_id, lead_name AS cntrct_lead_name, lead_type AS cntrct_lead_type
-  FROM held WHERE cntrct_lead_id IS NOT NULL
-), pl AS (
-  SELECT DISTINCT h.cust_acct_id, a.cust_acct_name, a.sales_curmth, a.acct_classification AS acct_class,
-         a.national_grp_cd AS natl_grp, a.cust_chn_id AS chain, a.pvp_participation_flag AS pvp_flag,
-         h.cntrct_lead_id AS lead, n.cntrct_lead_name, h.prty_cont, n.cntrct_lead_type
-  FROM held h JOIN accounts a ON h.cust_acct_id = a.cust_acct_id JOIN hll n ON h.cntrct_lead_id = n.cntrct_lead_id
-  WHERE upper(a.status) = 'ACTIVE'
-    AND ((a.acct_classification IN ('004', '005') AND a.cust_chn_id <> '989'
-          AND n.cntrct_lead_type IN ('ONE', 'NET', 'MCK', 'MUL'))
-         OR (h.cntrct_lead_id IN ('610747', '631047') AND n.cntrct_lead_type = 'IND'))
-), pv AS (
-  SELECT p.cust_acct_id AS account, p.cust_acct_name, p.sales_curmth, p.acct_class, p.natl_grp, p.chain, p.lead,
-         p.cntrct_lead_name AS lead_name, r.detail AS comments, p.cntrct_lead_type AS type
-  FROM pl p LEFT JOIN ref_lists r ON r.list_name = 'ineligible_lead' AND r.code = p.lead
-  WHERE p.acct_class IN ('004', '005')
-    AND ((p.natl_grp = '0230'
-          AND upper(p.cntrct_lead_name) NOT IN ('NWN PREMIER LEAD', 'NWN MARSHFIELD', 'MULTISOURCE PREMIER', 'HSNA74 MS', 'HSNA74 NWN')
-          AND NOT contains(p.cntrct_lead_name, 'NBOR')
-          AND NOT (substr(upper(p.cntrct_lead_name), 1, 3) = 'FLU' AND p.prty_cont = '99'))
-      OR (p.natl_grp NOT IN ('0230', '0508')
-          AND NOT (substr(upper(p.cntrct_lead_name), 1, 3) = 'FLU' AND p.prty_cont = '99')))
-)
-SELECT lead, lead_name, count(account) AS count_of_account FROM pv GROUP BY lead, lead_name
+SELECT lead, lead_name, count(account) AS count_of_account FROM {program_violations} GROUP BY lead, lead_name

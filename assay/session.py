@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Without a record of where each column was built in Python, plans are built faster.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

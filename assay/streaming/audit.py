@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,5 +67,25 @@ def audit_frame(spark: SparkSession, records: list[LoadAudit]) -> DataFrame:
 def append_audit(spark: SparkSession, records: list[LoadAudit], path: str) -> DataFrame:
     """Append the run's audit rows to the audit table at ``path``."""
     frame = audit_frame(spark, records)
-    frame.write.mode("append").parquet(path)
+    frame.coalesce(1).write.mode("append").parquet(path)
     return frame
+
+
+def audited(spark: SparkSession, audit: LoadAudit, load: Callable[[], None], path: str | None) -> LoadAudit:
+    """Run a load step and finish its record, which is appended to the audit table whether the step fails or not."""
+    try:
+        load()
+        if audit.execution_status == "started":
+            audit.finish("succeeded")
+    except Exception as error:
+        audit.finish("failed", error)
+        raise
+    finally:
+        if path:
+            append_audit(spark, [audit], path)
+    return audit
+
+
+def drain(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand everything that is new in ``stream`` to ``write_batch``, then stop; the next run goes on from there."""
+    stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

@@ -7,12 +7,16 @@ import re
 
 import pytest
 
+from assay import jobs
 from assay.operators.linkage import accept, best_matches, blocked_matches
+from assay.plans.linkage import partner_name_check, read_partner_file
+from assay.sources import Tables
 from test_similarity import slow_score
 
 
 def clean(name: str) -> str:
-    return re.sub(r"[^a-zA-Z0-9\s]", "", name).strip().lower()
+    """A name as it is scored."""
+    return re.sub(r"[^a-zA-Z0-9 \t\n\v\f\r]", "", name).strip(" \t\n\v\f\r").lower()
 
 
 def brute_force_best(lefts, rights):
@@ -40,6 +44,40 @@ def test_best_matches_equal_brute_force(spark, data_root, block_size):
         assert got[name][0] == right
 
 
+def test_clean_names_lose_spaces_at_the_ends_alone(spark):
+    left = spark.createDataFrame([(" Acme Clinic\t",), ("A\u00a0B",), (None,)], "name string")
+    right = spark.createDataFrame([("\nACME clinic!",), ("ab",)], "name string")
+    found = {r.left_name: (r.right_name, r.left_clean, r.right_clean, r.jaro_winkler) for r in best_matches(left, "name", right, "name").collect()}
+    assert found == {" Acme Clinic\t": ("\nACME clinic!", "acme clinic\t", "\nacme clinic", 1.0), "A\u00a0B": ("ab", "ab", "ab", 1.0)}
+
+
+def test_partner_names_from_a_delivered_file(spark, workdir):
+    # Made-up partner file with a quoted line break, a doubled quote and an entry without an id.
+    with open(f"{workdir}/partner.csv", "w", encoding="utf-8") as handle:
+        handle.write('entry_id,ship_to_acct_no,partner_340b_id,entity_name\n1,007,E1,"St. Mary\nHospital, ""North"""\n2,008,E2,Other Name\n'
+                     '3,009,E9,Nobody\n4,010,E3,\n5,011,,Lost\n')
+    registry = spark.createDataFrame([("E1", "ST MARY HOSPITAL NORTH"), ("E2", "Quite Different"), ("E3", "Third")], "entity_id string, entity_name string")
+    t = Tables(spark, overrides={"entity_registry": registry, "partner_names": read_partner_file(spark, f"{workdir}/partner.csv")})
+    found = {r.entry_id: r for r in partner_name_check(t).collect()}
+    assert {i: r.verdict for i, r in found.items()} == {1: "agrees", 2: "differs", 3: "unknown", 4: "unnamed"}
+    assert found[1].ship_to_acct_no == "007" and found[1].jaccard == 1.0 and found[4].jaro_winkler is None
+    assert found[2].jaro_winkler == pytest.approx(round(slow_score("other name", "quite different"), 6))
+
+
+def test_suggested_ids_come_from_the_accepted_match(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    accepted = {r.left_name: r.right_name for r in jobs.fuzzy_accepted_matches(spark, base).collect()}
+    registry = spark.read.parquet(f"{base}/entity_registry.parquet").collect()
+    ids = {e.entity_id for e in registry}
+    live = [a for a in spark.read.parquet(f"{base}/accounts.parquet").collect()
+            if (a.status or "").upper() == "ACTIVE" and a.cust_chn_id not in (None, "989") and a.acct_classification in ("003", "004", "005")]
+    want = {a.cust_acct_id: sorted(e.entity_id for e in registry if e.entity_name == accepted[a.cust_acct_name])
+            for a in live if a.phs_340b_id not in ids and a.cust_acct_name in accepted}
+    found = jobs.entity_id_suggestions(spark, base).collect()
+    assert want and {r.cust_acct_id: r.candidate_ids for r in found} == want
+    assert all(r.suggested_id == (r.candidate_ids[0] if len(r.candidate_ids) == 1 else None) for r in found)
+
+
 def test_accept_thresholds_and_block_words(spark):
     # Made-up name pairs for the test.
     best = spark.createDataFrame(

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
+import glob
 import os
+from collections import Counter
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assay.streaming.landing import active_snapshot, ingest_files, ingest_snapshots, read_bronze
-from assay.streaming.layers import load_gold, load_silver
+from assay.streaming.landing import active_snapshot, delivery_states, ingest_files, ingest_snapshots, read_bronze
+from assay.sources.versions import read_current
+from assay.streaming.layers import gold_table, load_gold, load_history, load_silver
 
 BUSINESS = ["change_type", "cust_acct_id", "cust_acct_name", "status", "acct_classification", "cust_chn_id",
             "national_grp_cd", "phs_340b_id", "sales_amt", "changed_on"]
@@ -71,18 +77,73 @@ def test_silver_then_gold(spark, workdir):
     audit = load_silver(spark, bronze, silver, quarantine, f"{workdir}/c2", "job", "run-1")
     assert (audit.source_count, audit.target_count, audit.details["invalid"]) == (4, 1, 2)
     assert spark.read.parquet(quarantine).count() == 2
-    version, gold, first = load_gold(spark, silver, f"{workdir}/gold", None, {"business_unit": "bu"})
-    assert first.execution_status == "succeeded" and spark.read.parquet(gold).count() == 1
+    def fold():
+        return load_gold(spark, silver, f"{workdir}/gold", f"{workdir}/c3", {"business_unit": "bu"}, audit_path=f"{workdir}/audit")
+
+    first = fold()
+    assert (first.execution_status, first.source_count, first.target_count) == ("succeeded", 1, 1)
     write_file(landing, "f/2.csv", [line(2, "U", "000001", "Alpha Renamed", "2024-02-01"),
                                     line(3, "I", "000003", "Gamma", "2024-02-01")], 1_700_100_000)
     ingest_files(spark, landing, bronze, f"{workdir}/c1", SCHEMA, "job", "run-2", relative_to=landing)
     load_silver(spark, bronze, silver, quarantine, f"{workdir}/c2", "job", "run-2")
-    version2, gold2, _ = load_gold(spark, silver, f"{workdir}/gold", version, {"business_unit": "bu"},
-                                   previous_gold=gold)
-    names = {r.cust_acct_id: r.cust_acct_name for r in spark.read.parquet(gold2).collect()}
-    assert names == {"000001": "Alpha Renamed", "000003": "Gamma"} and version2 > version
-    same_version, same_path, skipped = load_gold(spark, silver, f"{workdir}/gold", version2, {}, previous_gold=gold2)
-    assert (same_version, same_path, skipped.execution_status) == (version2, gold2, "skipped")
+    second = fold()
+    gold = gold_table(spark, f"{workdir}/gold")
+    assert {r.cust_acct_id: (r.cust_acct_name, r.business_unit) for r in gold.collect()} == {"000001": ("Alpha Renamed", "bu"), "000003": ("Gamma", "bu")}
+    assert second.details["version"] > first.details["version"]
+    skipped = fold()
+    assert (skipped.execution_status, skipped.source_count, skipped.target_count) == ("skipped", 0, 2)
+    assert Counter(r.execution_status for r in spark.read.parquet(f"{workdir}/audit").collect()) == {"succeeded": 2, "skipped": 1}
+
+
+def test_a_failed_gold_load_leaves_a_record_and_is_made_up_for(spark, workdir):
+    landing, bronze, silver = f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/silver"
+    write_file(landing, "f/1.csv", [line(2, "I", "000001", "Alpha", "2024-01-01")], 1_700_000_000)
+    ingest_files(spark, landing, bronze, f"{workdir}/c1", SCHEMA, "job", "run-1", relative_to=landing)
+    load_silver(spark, bronze, silver, f"{workdir}/quarantine", f"{workdir}/c2", "job", "run-1")
+    fold = partial(load_gold, spark, silver, f"{workdir}/gold", f"{workdir}/c3", {}, audit_path=f"{workdir}/audit")
+    with pytest.raises(Exception, match="no_such_column"):
+        fold(steps=["SELECT no_such_column FROM silver_temp_table"])
+    assert "no_such_column" in spark.read.parquet(f"{workdir}/audit").where("execution_status = 'failed'").first().error_message
+    assert fold().execution_status == "succeeded" and gold_table(spark, f"{workdir}/gold").count() == 1
+
+
+def test_history_takes_late_changes_in(spark, workdir):
+    landing, bronze, silver = f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/silver"
+    days = [[line(2, "I", "000001", "A", "2024-01-01"), line(3, "U", "000001", "A", "2024-01-05"), line(4, "I", "000002", "B", "2024-01-01")],
+            [line(2, "U", "000001", "late", "2024-01-03")],
+            [line(2, "D", "000002", "B", "2024-01-01")], []]
+    found = []
+    for number, rows in enumerate(days):
+        if rows:
+            write_file(landing, f"f/{number}.csv", rows, 1_700_000_000 + number * 1000)
+        ingest_files(spark, landing, bronze, f"{workdir}/c1", SCHEMA, "job", "run", relative_to=landing)
+        load_silver(spark, bronze, silver, f"{workdir}/quarantine", f"{workdir}/c2", "job", "run")
+        audit = load_history(spark, silver, f"{workdir}/history", f"{workdir}/c3")
+        found.append(tuple(audit.details.get(k) for k in ("versions_added", "versions_removed", "versions_changed", "changed_accounts", "version_count")))
+    # The late name splits the first version in two; a delete on the day of the insert leaves the second account without any.
+    assert found == [(2, 0, 0, 2, 2), (2, 0, 1, 1, 4), (0, 1, 0, 1, 3), (None,) * 5]
+    rows = read_current(spark, f"{workdir}/history").orderBy("obj_vrs").collect()
+    assert [(r.cust_acct_name, str(r.effective_date), str(r.expiration_date)) for r in rows] == [
+        ("A", "2024-01-01", "2024-01-03"), ("late", "2024-01-03", "2024-01-05"), ("A", "2024-01-05", "9999-12-31")]
+
+
+def test_unreadable_parquet_deliveries_are_set_aside(spark, workdir):
+    schema = "arrived_at timestamp, line_no long, cust_acct_id string"
+    for name, day, n in (("a", 1, 2), ("b", 2, 3), ("c", 3, 0), ("d", 4, 2)):
+        rows = [(dt.datetime(2024, 1, day), i, "000001") for i in range(n)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{workdir}/files/{name}")
+    broken, = glob.glob(f"{workdir}/files/d/*.parquet")
+    with open(broken, "r+b") as handle:  # cut in half on purpose
+        handle.truncate(os.path.getsize(broken) // 2)
+
+    def load():
+        return ingest_snapshots(spark, f"{workdir}/files", f"{workdir}/bronze", f"{workdir}/deliveries", f"{workdir}/c1", T._parse_datatype_string(schema),
+                                "job", "run", relative_to=f"{workdir}/files", file_format="parquet", delivered_as={"file_arrived_at": "arrived_at"})
+
+    assert (load().details, load().details) == ({"malformed": 0, "unreadable_files": 1}, {"malformed": 0, "unreadable_files": 0})
+    states = {r.input_file_name[0]: (r.state, r.loaded_lines, r.is_active) for r in delivery_states(spark, f"{workdir}/bronze", f"{workdir}/deliveries").collect()}
+    assert states == {"a": ("loaded", 2, False), "b": ("loaded", 3, True), "d": ("unreadable", 0, False)}
+    assert spark.read.parquet(f"{workdir}/bronze_unreadable").first().reason
 
 
 def test_empty_delivery_keeps_previous_snapshot(spark, workdir):
@@ -137,7 +198,6 @@ def test_landing_schema_is_pinned_on_the_first_run(spark, workdir):
 
 def test_a_late_change_does_not_bring_a_deleted_account_back(spark, workdir):
     landing, bronze, silver = f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/silver"
-    version = gold = None
     days = [[line(2, "I", "000001", "Alpha", "2024-01-01"), line(3, "I", "000002", "Beta", "2024-01-01")],
             [line(2, "D", "000001", "Alpha", "2024-03-01"), line(3, "?", "000002", "Beta", "2024-03-01")],
             [line(2, "U", "000001", "Alpha late", "2024-02-01")]]
@@ -146,10 +206,10 @@ def test_a_late_change_does_not_bring_a_deleted_account_back(spark, workdir):
         ingest_files(spark, landing, bronze, f"{workdir}/c1", SCHEMA, "job", "run", relative_to=landing)
         load_silver(spark, bronze, silver, f"{workdir}/quarantine", f"{workdir}/c2", "job", "run",
                     steps=["SELECT count(*) FROM bronze_temp_table"])
-        version, gold, audit = load_gold(spark, silver, f"{workdir}/gold", version, {}, previous_gold=gold,
-                                         steps=["SELECT change_type FROM silver_temp_table"])
+        audit = load_gold(spark, silver, f"{workdir}/gold", f"{workdir}/c3", {},
+                          steps=["SELECT change_type FROM silver_temp_table"])
         assert audit.source_count == (2, 1, 1)[number]
-    assert [r.cust_acct_id for r in spark.read.parquet(gold).collect()] == ["000002"]
+    assert [r.cust_acct_id for r in gold_table(spark, f"{workdir}/gold").collect()] == ["000002"]
 
 
 def test_malformed_snapshot_lines_are_kept_and_counted(spark, workdir):
