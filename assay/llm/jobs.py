@@ -6,10 +6,12 @@ run uses.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.llm import decontamination, language, lattice, mixing, quality, repeats, resharding, simhash, suffix_model
+from assay.llm import alignment, decontamination, language, lattice, mixing, packing, quality, repeats, resharding, simhash, suffix_model
 from assay.llm.words import hash_share
 
 
@@ -77,3 +79,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that stand in more than one document."""
     return repeats.repeated_passages(_table(spark, folder, "documents"), least_words=50)
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model meet in each document."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    return alignment.align(_table(spark, folder, "documents"), f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document goes when all are packed into sequences of 2048 tokens."""
+    return packing.pack(_table(spark, folder, "documents"), f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", size=2048, end=0)
