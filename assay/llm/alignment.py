@@ -29,7 +29,7 @@ from assay.llm.vocabulary import byte_bpe, pieces
 from assay.session import scratch_dir
 
 #: Characters of the texts that are merged in one state vector, and whose pairs are looked up together.
-CHUNK = 1 << 23
+CHUNK = 1 << 21
 #: A pair of ids is one number: the A id, then the B id in this many bits.
 PAIR_BITS = 20
 PAIR_BASE = 1 << PAIR_BITS
@@ -84,8 +84,7 @@ def _written(ids_a: np.ndarray, ids_b: np.ndarray, groups: Groups, letters: list
     codes[np.arange(len(ids_a)) + np.repeat(groups.b, groups.n_a)] = ids_a * 3 + seps_a
     codes[np.arange(len(ids_b)) + np.repeat(groups.a + groups.n_a, groups.n_b)] = ids_b * 3 + seps_b
     ends = np.cumsum(np.bincount(groups.doc, groups.n_a + groups.n_b, documents)).astype(np.int64)
-    listed = codes.tolist()
-    return [b"".join(map(letters.__getitem__, listed[start:end]))[:-1] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
+    return [b"".join(map(letters.__getitem__, codes[start:end].tolist()))[:-1] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
 
 def tokenize(texts: Iterable[str | None], path_a: str, path_b: str) -> tuple[np.ndarray, ...]:
