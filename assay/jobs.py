@@ -381,7 +381,7 @@ def forecast_accuracy(spark, base_dir) -> DataFrame:
 
 
 def main_lead_master_updates(spark, base_dir) -> DataFrame:
-    return contracts.main_lead_master_updates(_t(spark, base_dir), tie_breaker=True)
+    return contracts.store_main_leads(_t(spark, base_dir), scratch_dir(spark, "main_leads"), set_on=AS_OF, tie_breaker=True)
 
 
 def contract_coverage(spark, base_dir) -> DataFrame:

@@ -12,14 +12,17 @@ lead side broadcast only after its size is checked.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assay.functions.codes import (PHS_CLASSES, PROGRAMME_CLASSES, WAC_CLASS, expansion_flag, is_active, is_live,
                                    participation_flag)
-from assay.functions.text import utc_day_text
+from assay.functions.text import OPEN_END, utc_day_text
 from assay.operators.changes import DuplicateSourceError, merge_update, one_row_per_key
 from assay.operators.joins import anti, join_low_cardinality, semi
+from assay.sources.versions import current_version, read_version, write_version
 
 # The two leads that make a contract an account's main lead.
 MAIN_LEADS = ("178018", "181126")
@@ -34,7 +37,7 @@ HELD_COLUMNS = ["cust_acct_id", "cntrct_lead_id", "lead_name", "lead_type", "prt
                 "cont_prefd"]
 
 
-def _held_rows(t) -> DataFrame:
+def _held_rows(t, *extra: str) -> DataFrame:
     """Eligibility rows of ordering accounts joined to account and lead attributes.
 
     Every match is a row (repeated holdings or lead ids multiply).  Accounts
@@ -51,7 +54,7 @@ def _held_rows(t) -> DataFrame:
         .select("cust_acct_id")
     eligible = anti(eligible, bad_class, "cust_acct_id")
     leads = t.leads.select(F.col("lead_unformatted").alias("cntrct_lead_id"), "lead_name", "lead_type")
-    held = t.holdings.select("cust_acct_id", "cntrct_lead_id", "prty_cont", "markup_cont", "cont_prefd", "loaded_at")
+    held = t.holdings.select("cust_acct_id", "cntrct_lead_id", "prty_cont", "markup_cont", "cont_prefd", *extra)
     return held.join(eligible, "cust_acct_id").join(leads, "cntrct_lead_id")
 
 
@@ -201,7 +204,7 @@ def missing_contract_trend(t) -> DataFrame:
     month = lambda loaded_at: F.trunc(utc_day_text(loaded_at).cast("date"), "month")
     pairs = [t.derived(f"expected_{p.lower()}_pairs", build).select(F.lit(p).alias("program"), "cust_acct_id", "lead").distinct()
              for p, build in (("WAC", expected_wac_pairs), ("PHS", expected_phs_pairs))]
-    first = _held_rows(t).groupBy("cust_acct_id", F.col("cntrct_lead_id").alias("lead")).agg(month(F.min("loaded_at")).alias("month"))
+    first = _held_rows(t, "loaded_at").groupBy("cust_acct_id", F.col("cntrct_lead_id").alias("lead")).agg(month(F.min("loaded_at")).alias("month"))
     counted = pairs[0].unionByName(pairs[1]).join(first, ["cust_acct_id", "lead"], "left").groupBy("program", "month").agg(F.count(F.lit(1)).alias("pairs"))
     calendar = t.holdings.select(month("loaded_at").alias("month"), F.explode(F.array(F.lit("WAC"), F.lit("PHS"))).alias("program")).distinct()
     both = calendar.join(counted, ["program", "month"], "full_outer").withColumn("pairs", F.coalesce("pairs", F.lit(0)))
@@ -269,14 +272,29 @@ def main_lead_master_updates(t, tie_breaker: bool = False) -> DataFrame:
         .select("cust_acct_id", "old_main_lead", "new_main_lead")
 
 
+def store_main_leads(t, root: str, set_on: dt.date, tie_breaker: bool = False) -> DataFrame:
+    """Store the main leads anew with the updates that are due, and return these.
+
+    The new table is a version below ``root/main_leads``, which readers switch
+    to once it is complete.  All other stored leads stay as they are.
+    """
+    spark, leads, updates = t.spark, f"{root}/main_leads", f"{root}/main_lead_updates"
+    version = (current_version(spark, leads) or 0) + 1
+    write_version(main_lead_master_updates(t, tie_breaker), updates, version)
+    changed = read_version(spark, updates, version)
+    new = changed.select("cust_acct_id", F.col("new_main_lead").alias("main_lead"), F.lit(set_on).alias("set_on"))
+    write_version(anti(t.account_main_leads, changed, "cust_acct_id").unionByName(new), leads, version)
+    return changed
+
+
 def contract_coverage(t) -> DataFrame:
     """Unbroken periods in which an account was eligible for a lead, with the days until the next one.
 
     Holdings that overlap or follow each other by a day form one period.
     """
     pair = ["cust_acct_id", "cntrct_lead_id"]
-    # An open end is kept as the day before the last that a date can be, so a day can still be added.
-    end = F.coalesce("elig_end", F.lit("9999-12-30").cast("date"))
+    # An open end lies behind every date that can be delivered; Spark's dates go on after the year 9999.
+    end = F.coalesce("elig_end", F.date_add(F.lit(OPEN_END).cast("date"), 2))
     spans = t.holdings.where(F.col("cntrct_lead_id").isNotNull()).select(*pair, "holding_id", "elig_start", end.alias("until")) \
         .where(F.col("elig_start") <= F.col("until")).distinct()
     by_start = Window.partitionBy(*pair).orderBy("elig_start", "until", "holding_id")
@@ -286,11 +304,11 @@ def contract_coverage(t) -> DataFrame:
         .groupBy(*pair, "period").agg(F.min("elig_start").alias("covered_from"), F.max("until").alias("until"),
                                       F.count_distinct("holding_id").alias("holding_count"))
     following = F.lead("covered_from").over(Window.partitionBy(*pair).orderBy("covered_from"))
-    return periods.select(*pair, "covered_from", F.when(F.col("until") < "9999-12-30", F.col("until")).alias("covered_to"),
+    return periods.select(*pair, "covered_from", F.when(F.col("until") <= F.lit(OPEN_END).cast("date"), F.col("until")).alias("covered_to"),
                           "holding_count", (F.datediff(following, "until") - 1).alias("gap_days"))
 
 
-__all__ = ["missing_contract_trend", "main_lead_master_updates", "contract_coverage", "held_contracts", "held_lead_list", "program_account_list", "main_lead_assignment",
+__all__ = ["store_main_leads", "missing_contract_trend", "main_lead_master_updates", "contract_coverage", "held_contracts", "held_lead_list", "program_account_list", "main_lead_assignment",
            "accounts_with_main_lead", "eligible_leads", "expected_wac_pairs", "expected_phs_pairs",
            "missing_wac_contracts", "missing_phs_contracts", "wac_submission", "phs_submission",
            "adhoc_contracts", "adhoc_submission", "DuplicateSourceError"]
