@@ -26,6 +26,8 @@ from assay.llm.words import draw, join_small, settle, word_list
 
 #: Rows of the word-vector table, which words and shapes are hashed to, and length of a vector.
 ROWS, LENGTH = 1 << 15, 32
+#: Words whose rows a task keeps before it starts anew.
+KEPT = 1 << 16
 #: Words on either side that count as a word's context.
 AROUND = 2
 _SHAPE = bytes(65 if 65 <= b <= 90 else 97 if 97 <= b <= 122 else 48 if 48 <= b <= 57 else 128 if b >= 128 else b for b in range(256))
@@ -37,19 +39,19 @@ def _index_vectors() -> np.ndarray:
     return np.random.default_rng(17).choice(np.array([-1, 0, 1], dtype=np.float32), (ROWS, LENGTH), p=[0.1, 0.8, 0.1])
 
 
-def table_rows(words: list[bytes], seen: dict[bytes, tuple[int, int]]) -> np.ndarray:
-    """``(n, 2)``: the table rows of each word and of its shape; ``seen`` keeps them for the next text."""
+def table_rows(words: list[bytes], seen: dict[bytes, int]) -> np.ndarray:
+    """``(n, 2)``: the table rows of each word and of its shape; ``seen`` keeps them, as one number, for the next text."""
     for word in set(words).difference(seen):
         shape = _RUN.sub(rb"\1", word.translate(_SHAPE))
-        seen[word] = (xxhash.xxh32_intdigest(word, 1) % ROWS, xxhash.xxh32_intdigest(shape, 2) % ROWS)
-    return np.array([seen[w] for w in words], dtype=np.int64).reshape(-1, 2)
+        seen[word] = xxhash.xxh32_intdigest(word, 1) % ROWS * ROWS + xxhash.xxh32_intdigest(shape, 2) % ROWS
+    return np.stack(np.divmod(np.fromiter(map(seen.__getitem__, words), np.int64, len(words)), ROWS), axis=1)
 
 
 def _rows_of(texts: pd.Series) -> Iterator[np.ndarray]:
-    seen: dict[bytes, tuple[int, int]] = {}
+    seen: dict[bytes, int] = {}
     for text in texts:
         yield table_rows(word_list(text, lower=False), seen)
-        if len(seen) > 1 << 18:
+        if len(seen) > KEPT:
             seen.clear()
 
 
