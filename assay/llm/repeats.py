@@ -1,4 +1,4 @@
-"""Find passages that repeat across documents with a sparse suffix array.
+"""Find passages that repeat across documents by the hashes of their words.
 
 Of all suffixes only those at minimisers are kept: each run of ``least_words``
 words belongs to the one suffix in its first half whose core, a hash of the
@@ -92,7 +92,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     Passages have at least ``least_words`` words; case (A-Z) and white space are
     ignored, and overlapping ones are joined.  Repeats inside one document don't
     count, nor do rows that repeat a ``doc_id``.  Null and shorter texts have no
-    passages.  ``doc_id`` must be a number.  An empty table gives an empty result.
+    passages, and rows without a ``doc_id`` are left out.  ``doc_id`` must be a number.  An empty table gives an empty result.
     """
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
