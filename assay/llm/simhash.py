@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from assay.llm.buckets import meet
 from assay.llm.components import connected_components
-from assay.llm.words import settle, word_list
+from assay.llm.words import join_small, settle, word_list
 
 #: Fingerprints of one index entry that a task compares with each other at once.
 BLOCK = 1024
@@ -130,9 +130,12 @@ def one_per_group(docs: DataFrame, shingle_words: int = 4, distance: int = 4) ->
     A group in which no row has a ``doc_id`` keeps one row.
     """
     found = settle(near_duplicates(docs, shingle_words, distance))
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    # Few documents go, so the texts of the others needn't be shuffled to find them.
+    dropped = settle(found.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("kept"))
+                     .where("not kept").select(F.col("doc_id").alias("_dropped")))
+    kept = join_small(docs.where("doc_id is not null"), dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
     unnamed = found.where("component_id is null").select("fingerprint", "group").distinct()
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     one_each = docs.where("doc_id is null").select(row.alias("row"), _mark(shingle_words)("text").alias("fingerprint")) \
         .join(unnamed, "fingerprint").groupBy("group").agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row")).select("row.*")
-    return docs.join(kept, "doc_id", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns]).unionByName(one_each)
+    return kept.unionByName(one_each)
