@@ -108,5 +108,5 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, leas
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    held = _held(docs, items).select(F.col("document").alias("_held")).distinct()
-    return docs.join(held, _document() == F.col("_held"), "left_anti")
+    held = settle(_held(docs, items).select(F.col("document").alias("_held")).distinct())
+    return join_small(docs, held, _document() == F.col("_held"), "left_anti")
