@@ -20,6 +20,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -74,8 +76,20 @@ def chunks(texts: Iterable[str | None]) -> Iterator[list[list[bytes]]]:
         yield held
 
 
-def in_chunks(docs: DataFrame, learned_from: Column) -> DataFrame:
-    """``(row, chunk, learned, doc_id, text)``, written once: neighbouring rows share a chunk of about ``LOOKED_UP`` bytes."""
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows from a compressed table of their own; a checkpoint of as many rows takes several times the room."""
+    folder = scratch_dir(rows.sparkSession, name)
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+@contextmanager
+def in_chunks(docs: DataFrame, learned_from: Column) -> Iterator[DataFrame]:
+    """``(row, chunk, learned, doc_id, text)``, written once: neighbouring rows share a chunk of about ``LOOKED_UP`` bytes.
+
+    The table is bucketed by chunk, so that grouping by it moves no text.  Its
+    name leaves the catalog with the context.
+    """
     @F.pandas_udf("long")
     def place(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         before = 0
@@ -84,11 +98,17 @@ def in_chunks(docs: DataFrame, learned_from: Column) -> DataFrame:
             before = int(reached.iloc[-1]) if len(sizes) else before
             yield (reached - sizes) // LOOKED_UP
 
+    spark = docs.sparkSession
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    folder = scratch_dir(docs.sparkSession, "texts")
+    table = f"texts_{uuid4().hex}"
     docs.select(F.monotonically_increasing_id().alias("row"), (F.spark_partition_id().cast("long") * (1 << 32) + place(size)).alias("chunk"),
-                F.coalesce(learned_from, F.lit(False)).alias("learned"), "doc_id", "text").write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+                F.coalesce(learned_from, F.lit(False)).alias("learned"), "doc_id", "text") \
+        .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "chunk").sortBy("chunk") \
+        .option("compression", "zstd").option("path", scratch_dir(spark, "texts")).saveAsTable(table)
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
 
 
 def count_corpus(texts: DataFrame) -> DataFrame:
@@ -141,15 +161,15 @@ def grow(strings: DataFrame, least_gain: float = LEAST_GAIN) -> DataFrame:
     """
     lengths = F.array(*[F.struct(F.lit(k).alias("length"), F.col("string").bitwiseAND(F.lit(int(_low(k + 1)))).alias("string")) for k in range(DEPTH + 1)])
     whole = strings.groupBy("string").agg(F.sum("n").alias("n"))
-    parts = settle(whole.select(F.explode(lengths).alias("part"), "n").groupBy("part").agg(F.sum("n").alias("n"))
-                   .select("part.length", "part.string", "n"))
+    parts = _written(whole.select(F.explode(lengths).alias("part"), "n").groupBy("part").agg(F.sum("n").alias("n"))
+                     .select("part.length", "part.string", "n"), "strings")
     beside = W.partitionBy("context")
     found = None
     for length in range(DEPTH + 1):
-        level = parts.where(F.col("length") == length).select("string", "n", F.shiftright("string", 8).alias("context"),
-                                                              F.col("string").bitwiseAND(F.lit(int(_low(length)))).alias("suffix"))
+        level = parts.where(F.col("length") == length).select("string", "n", F.col("string").bitwiseAND(F.lit(int(_low(length)))).alias("suffix"))
         level = level.withColumn("shorter", F.lit(1 / 256)) if found is None \
             else level.join(found.select(F.col("string").alias("suffix"), F.col("p").alias("shorter")), "suffix")
+        level = level.select("string", "n", "shorter", F.shiftright("string", 8).alias("context"))
         # Each kind of next character counts once more, for the shorter context.
         level = level.withColumn("total", F.sum("n").over(beside)).withColumn("kinds", F.count_if(F.col("n") > 0).over(beside)) \
             .withColumn("own", F.when(F.col("total") > 0, (F.col("n") + F.col("kinds") * F.col("shorter")) / (F.col("total") + F.col("kinds")))
@@ -169,21 +189,23 @@ def score(docs: DataFrame, learned_from: Column) -> DataFrame:
     the end token alone.  Repeated rows are scored each.  Without training rows
     every character is equally likely.  An empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    texts = in_chunks(docs, learned_from)
-    counted = scratch_dir(spark, "counts")
-    count_corpus(texts).write.parquet(counted)
-    counts = spark.read.parquet(counted)
+    with in_chunks(docs, learned_from) as texts:
+        return _score(texts)
+
+
+def _score(texts: DataFrame) -> DataFrame:
+    spark = texts.sparkSession
+    counts = _written(count_corpus(texts), "counts")
     words = settle(counts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = words.where(F.col("n") >= tokens * LEAST_WORD).toArrow().to_pandas() if tokens else pd.DataFrame({"word": [], "n": []})
     shared = spark.sparkContext.broadcast({bytes(w): float(np.log10(n + 1)) for w, n in zip(common.word, common.n)})
     strings = counts.where("string is not null")
-    worth = strings.select("chunk", "string").join(grow(strings).select("string", F.log10("p").alias("log")), "string")
+    worth = strings.select("chunk", "string").join(grow(strings).select("string", F.log10("p").cast("float").alias("log")), "string")
 
     def scored(rows: pd.DataFrame, worth: pd.DataFrame) -> pd.DataFrame:
         logs, worth = shared.value, worth.sort_values("string")
-        keys, values = worth["string"].to_numpy(np.uint64), worth["log"].to_numpy()
+        keys, values = worth["string"].to_numpy(np.uint64), worth["log"].to_numpy(np.float64)
         found, at = [], 0
         for part in chunks(rows["text"]):
             own = rows.iloc[at: at + len(part)]
@@ -196,12 +218,9 @@ def score(docs: DataFrame, learned_from: Column) -> DataFrame:
                                        "rare": [[w for w in text if w not in logs] for text in part]}))
         return pd.concat(found)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    folder = scratch_dir(spark, "scored")
-    texts.select("chunk", "row", "doc_id", "text").groupBy("chunk").cogroup(worth.groupBy("chunk")) \
-        .applyInPandas(scored, f"row long, doc_id {kind}, n_tokens long, n_common long, common double, score double, rare array<binary>") \
-        .write.parquet(folder)
-    read = spark.read.parquet(folder)
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    read = _written(texts.select("chunk", "row", "doc_id", "text").groupBy("chunk").cogroup(worth.groupBy("chunk"))
+                    .applyInPandas(scored, f"row long, doc_id {kind}, n_tokens long, n_common long, common double, score double, rare array<binary>"), "scored")
     # The end token is known if any text was learned from.
     ends = words.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     looked_up = read.select("row", F.explode("rare").alias("word")).join(words, "word") \

@@ -112,9 +112,10 @@ def test_suffix_tree_counts_words_and_sums_to_one(spark):
         assert math.isclose(got[i].base_score, want) and got[i].n_known == sum(t in counts for t in tokens) and got[i].score < 0
     # Every character after "the c", seen there or not.
     after = int.from_bytes(b"the c") << 8
-    strings = suffix_model.count_corpus(suffix_model.in_chunks(docs, F.lit(True))).where("string is not null").select("string", "n")
     asked = spark.range(after, after + 256).select(F.col("id").alias("string"), F.lit(0).cast("long").alias("n"))
-    found = suffix_model.grow(strings.unionByName(asked)).where(F.col("string").between(after, after + 255)).collect()
+    with suffix_model.in_chunks(docs, F.lit(True)) as chunked:
+        strings = suffix_model.count_corpus(chunked).where("string is not null").select("string", "n")
+        found = suffix_model.grow(strings.unionByName(asked)).where(F.col("string").between(after, after + 255)).collect()
     assert len(found) == 256 and math.isclose(sum(r.p for r in found), 1)
 
 
