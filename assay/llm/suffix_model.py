@@ -159,14 +159,15 @@ def grow(strings: DataFrame, least_gain: float = LEAST_GAIN) -> DataFrame:
     it is only looked up.  Each length is joined to the next shorter one, and
     no string has more than 256 others of its context or suffix beside it.
     """
-    lengths = F.array(*[F.struct(F.lit(k).alias("length"), F.col("string").bitwiseAND(F.lit(int(_low(k + 1)))).alias("string")) for k in range(DEPTH + 1)])
-    whole = strings.groupBy("string").agg(F.sum("n").alias("n"))
-    parts = _written(whole.select(F.explode(lengths).alias("part"), "n").groupBy("part").agg(F.sum("n").alias("n"))
-                     .select("part.length", "part.string", "n"), "strings")
+    whole = _written(strings.groupBy("string").agg(F.sum("n").alias("n")), "strings")
+    ends = F.array(*[F.struct(F.lit(k).alias("length"), F.col("string").bitwiseAND(F.lit(int(_low(k + 1)))).alias("string")) for k in range(DEPTH)])
+    shorter = _written(whole.select(F.explode(ends).alias("part"), "n").groupBy("part").agg(F.sum("n").alias("n"))
+                       .select("part.length", "part.string", "n"), "endings")
     beside = W.partitionBy("context")
     found = None
     for length in range(DEPTH + 1):
-        level = parts.where(F.col("length") == length).select("string", "n", F.col("string").bitwiseAND(F.lit(int(_low(length)))).alias("suffix"))
+        counted = whole if length == DEPTH else shorter.where(F.col("length") == length)
+        level = counted.select("string", "n", F.col("string").bitwiseAND(F.lit(int(_low(length)))).alias("suffix"))
         level = level.withColumn("shorter", F.lit(1 / 256)) if found is None \
             else level.join(found.select(F.col("string").alias("suffix"), F.col("p").alias("shorter")), "suffix")
         level = level.select("string", "n", "shorter", F.shiftright("string", 8).alias("context"))
