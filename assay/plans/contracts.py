@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assay.functions.codes import (PHS_CLASSES, PROGRAMME_CLASSES, WAC_CLASS, expansion_flag, is_active, is_live,
@@ -124,17 +124,27 @@ def _lead_pairs(t, program: str) -> DataFrame:
     return a.join(b, a["lead"] == b["__b_lead"]).drop("__b_lead")
 
 
-def expected_wac_pairs(t, accept_true: bool = True) -> DataFrame:
-    """Account-lead pairs WAC programme accounts should hold."""
+def _wac_accounts(t, accept_true: bool = True) -> DataFrame:
+    """Accounts that the WAC programme expects to hold its leads."""
     flags = [F.col("pvp_participation_flag") == "Y"]
     if accept_true:
         flags.append(F.upper(F.col("pvp_participation_flag")) == "TRUE")
     flag_ok = flags[0] if len(flags) == 1 else flags[0] | flags[1]
-    accounts = t.accounts.where(flag_ok & F.col("entity_type").isin(list(WAC_ENTITY_TYPES))
-                                & is_live() & (F.col("acct_classification") == WAC_CLASS)
-                                & F.col("cust_acct_name").contains("A34")) \
+    return t.accounts.where(flag_ok & F.col("entity_type").isin(list(WAC_ENTITY_TYPES))
+                            & is_live() & (F.col("acct_classification") == WAC_CLASS)
+                            & F.col("cust_acct_name").contains("A34")) \
         .select("cust_acct_id", "entity_type", participation_flag().alias("__flag"))
-    pairs = join_low_cardinality(accounts, _lead_pairs(t, "WAC"), [("__flag", "__b_pvp_flag")])
+
+
+def _phs_accounts(t) -> DataFrame:
+    """Accounts that the PHS programme expects to hold its leads."""
+    return t.accounts.where(is_live() & F.col("acct_classification").isin(list(PHS_CLASSES))) \
+        .select("cust_acct_id", "entity_type", expansion_flag().alias("__exp"), participation_flag().alias("__flag"))
+
+
+def expected_wac_pairs(t, accept_true: bool = True) -> DataFrame:
+    """Account-lead pairs WAC programme accounts should hold."""
+    pairs = join_low_cardinality(_wac_accounts(t, accept_true), _lead_pairs(t, "WAC"), [("__flag", "__b_pvp_flag")])
     return pairs.select("cust_acct_id", "lead", "lead_name", "entity_type")
 
 
@@ -146,29 +156,83 @@ def _tagged(df: DataFrame, prefix: str, by_kind: dict[str, str]) -> DataFrame:
                                       F.col("__tag.value").alias(f"{prefix}value"))
 
 
-def expected_phs_pairs(t) -> DataFrame:
+def expected_phs_pairs(t, details: DataFrame | None = None) -> DataFrame:
     """Account-lead pairs PHS accounts should hold: expansion status or flag matches the lead.
 
     The OR condition becomes one equi-join on a tagged key: each account and
     each lead row carries its expansion value (tag ``e``) and its flag value
     (tag ``f``); a flag match counts only when the expansion values do not
-    also match, so no pair is produced twice.  One join instead of a union of
-    two keeps the later anti join against held contracts, which the optimizer
-    would push into every union arm, to a single scan of the holdings.
+    also match, so no pair is produced twice.
+
+    ``details`` has further account columns, joined by ``cust_acct_id`` before
+    the pairs are made.  There are far more pairs than accounts, so a join
+    after that would shuffle much more.
     """
-    accounts = t.accounts.where(is_live() & F.col("acct_classification").isin(list(PHS_CLASSES))) \
-        .select("cust_acct_id", "entity_type", expansion_flag().alias("__exp"), participation_flag().alias("__flag"))
+    accounts = _phs_accounts(t)
+    if details is not None:
+        accounts = accounts.join(details, "cust_acct_id")
     accounts = _tagged(accounts, "__", {"e": "__exp", "f": "__flag"})
     leads = _tagged(_lead_pairs(t, "PHS"), "__b_", {"e": "__b_expansion", "f": "__b_pvp_flag"})
     residual = (F.col("__kind") == F.lit("e")) | ~F.coalesce(F.col("__exp") == F.col("__b_expansion"), F.lit(False))
     pairs = join_low_cardinality(accounts, leads, [("__kind", "__b_kind"), ("__value", "__b_value")],
                                  residual=residual)
-    return pairs.select("cust_acct_id", "lead", "lead_name", F.col("__exp").alias("expansion_entity"), "entity_type")
+    more = [c for c in details.columns if c != "cust_acct_id"] if details is not None else []
+    return pairs.select("cust_acct_id", "lead", "lead_name", F.col("__exp").alias("expansion_entity"), "entity_type", *more)
+
+
+def _with_held(accounts: DataFrame, t) -> DataFrame:
+    """Accounts with the leads of their held contracts in ``__held``, null if there are none.
+
+    Such a list is never longer than the lead lookup.  It lets each expected
+    pair be tested where it is made, without a shuffle of the pairs.
+    """
+    held = t.derived("held_contracts", held_contracts).groupBy("cust_acct_id").agg(F.collect_set("cntrct_lead_id").alias("__held"))
+    return accounts.join(held, "cust_acct_id", "left")
 
 
-def _not_held(pairs: DataFrame, held: DataFrame) -> DataFrame:
-    held_pairs = held.select("cust_acct_id", F.col("cntrct_lead_id").alias("lead"))
-    return anti(pairs, held_pairs, ["cust_acct_id", "lead"])
+def _not_held() -> Column:
+    return ~F.coalesce(F.array_contains("__held", F.col("lead")), F.lit(False))
+
+
+def _traits(program: str, expansion: str, flag: str) -> Column:
+    """What an account and a lead may have in common, as text: the flag and, for PHS, the expansion status."""
+    parts = [F.concat(F.lit("flag "), F.col(flag))]
+    if program == "PHS":
+        parts.append(F.concat(F.lit("expansion "), F.col(expansion)))
+    return F.array_compact(F.array(*parts))
+
+
+def account_kinds(t, program: str) -> DataFrame:
+    """Each account of a programme once, with the sorted traits (``kind``) that decide which leads it should hold."""
+    accounts = _wac_accounts(t).withColumn("__exp", F.lit(None).cast("string")) if program == "WAC" else _phs_accounts(t)
+    return accounts.select("cust_acct_id", F.explode(_traits(program, "__exp", "__flag")).alias("trait")) \
+        .groupBy("cust_acct_id").agg(F.sort_array(F.collect_set("trait")).alias("kind"))
+
+
+def leads_by_kind(t, program: str, kinds: DataFrame) -> DataFrame:
+    """The leads that accounts of each kind should hold, each once.
+
+    Accounts are of few kinds, so this is a small table, and the expected
+    pairs are all accounts joined to it by kind.
+    """
+    leads = t.derived("eligible_leads", eligible_leads).where(F.col("program") == program) \
+        .select("lead", F.explode(_traits(program, "expansion", "pvp_flag")).alias("trait")).distinct()
+    return kinds.select("kind").distinct().select("kind", F.explode("kind").alias("trait")).join(leads, "trait") \
+        .select("kind", "lead").distinct()
+
+
+def missing_pairs(t, program: str, accounts: DataFrame, leads: DataFrame | None = None) -> DataFrame:
+    """A programme's expected pairs that aren't held, as distinct rows of account and lead columns.
+
+    Repeats are taken out of the accounts and the leads before these are
+    paired, so the pairs needn't be shuffled to be told apart.
+    """
+    kinds = account_kinds(t, program)
+    wanted = leads_by_kind(t, program, kinds).withColumnRenamed("kind", "__kind")
+    if leads is not None:
+        wanted = wanted.join(leads.distinct(), "lead")
+    rows = _with_held(accounts.distinct().join(kinds, "cust_acct_id"), t)
+    return join_low_cardinality(rows, wanted, [("kind", "__kind")]).where(_not_held()).drop("kind", "__kind", "__held")
 
 
 def _missing_detail() -> list:
@@ -178,20 +242,21 @@ def _missing_detail() -> list:
 
 def missing_wac_contracts(t) -> DataFrame:
     """Distinct WAC pairs not held, with live account detail."""
-    pairs = _not_held(t.derived("expected_wac_pairs", expected_wac_pairs), t.derived("held_contracts", held_contracts))
-    master = t.accounts.where(is_live()).drop("entity_type")
-    return pairs.join(master, "cust_acct_id").select(
-        "cust_acct_id", *_missing_detail(), "lead", "lead_name", "phs_340b_id",
-        F.lit(None).cast("string").alias("expansion_entity"), "entity_type", "status", "cust_chn_id").distinct()
+    master = t.accounts.where(is_live()).select("cust_acct_id", *_missing_detail(), "phs_340b_id", "status", "cust_chn_id")
+    accounts = _wac_accounts(t).select("cust_acct_id", "entity_type").join(master, "cust_acct_id")
+    names = t.derived("eligible_leads", eligible_leads).where(F.col("program") == "WAC").select("lead", "lead_name")
+    return missing_pairs(t, "WAC", accounts, names).select(
+        "cust_acct_id", "cust_acct_name", "sales_curmth", "hrsa_start_date", "hrsa_term_date", "pvp_flag", "lead",
+        "lead_name", "phs_340b_id", F.lit(None).cast("string").alias("expansion_entity"), "entity_type", "status",
+        "cust_chn_id")
 
 
 def missing_phs_contracts(t) -> DataFrame:
     """PHS pairs not held, with active account detail; repeated pairs stay."""
-    pairs = _not_held(t.derived("expected_phs_pairs", expected_phs_pairs), t.derived("held_contracts", held_contracts))
-    master = t.accounts.where(is_active()).drop("entity_type")
-    return pairs.join(master, "cust_acct_id").select(
-        "cust_acct_id", *_missing_detail(), "lead", "lead_name", "phs_340b_id", "expansion_entity", "entity_type",
-        "status")
+    master = t.accounts.where(is_active()).select("cust_acct_id", *_missing_detail(), "phs_340b_id", "status")
+    return expected_phs_pairs(t, _with_held(master, t)).where(_not_held()).select(
+        "cust_acct_id", "cust_acct_name", "sales_curmth", "hrsa_start_date", "hrsa_term_date", "pvp_flag", "lead",
+        "lead_name", "phs_340b_id", "expansion_entity", "entity_type", "status")
 
 
 def missing_contract_trend(t) -> DataFrame:
@@ -216,17 +281,14 @@ def missing_contract_trend(t) -> DataFrame:
 
 def wac_submission(t) -> DataFrame:
     """Submission rows adding the missing WAC contracts, with the fixed submission codes."""
-    missing = t.derived("missing_wac_contracts", missing_wac_contracts) \
-        .select("cust_acct_id", "lead", "sales_curmth", "hrsa_term_date")
-    leads = t.leads.select("lead", F.col("lead_name").alias("__lead_name"))
-    master = t.accounts.select("cust_acct_id", "cust_acct_name")
-    joined = missing.join(leads, "lead").join(master, "cust_acct_id")
+    live = t.accounts.where(is_live()).select("cust_acct_id", "sales_curmth", "hrsa_term_date")
+    accounts = live.join(t.accounts.select("cust_acct_id", "cust_acct_name"), "cust_acct_id")
     blank = F.lit("")
-    return joined.select(
+    return missing_pairs(t, "WAC", accounts, t.leads.select("lead", "lead_name")).select(
         blank.alias("ppm"), F.lit("A").alias("add"), "cust_acct_id", "cust_acct_name", "lead",
-        F.col("__lead_name").alias("lead_name"), F.lit("1").alias("priority"), F.lit("Z").alias("preference"),
+        "lead_name", F.lit("1").alias("priority"), F.lit("Z").alias("preference"),
         blank.alias("mark_up"), blank.alias("change_by"), blank.alias("change_on"), F.lit("N").alias("block_id"),
-        F.lit("N").alias("contract_block"), "sales_curmth", "hrsa_term_date").distinct()
+        F.lit("N").alias("contract_block"), "sales_curmth", "hrsa_term_date")
 
 
 def phs_submission(t) -> DataFrame:
