@@ -293,14 +293,11 @@ def wac_submission(t) -> DataFrame:
 
 def phs_submission(t) -> DataFrame:
     """Submission rows adding the missing PHS contracts with each lead's priority and preference."""
-    missing = t.derived("missing_phs_contracts", missing_phs_contracts).select(
-        "cust_acct_id", "lead", "phs_340b_id", "sales_curmth", "hrsa_start_date", "hrsa_term_date")
-    leads = t.leads.select("lead", F.col("lead_name").alias("__lead_name"), "dmem_prio", "dmem_pref")
-    master = t.accounts.select("cust_acct_id", "cust_acct_name", "national_grp_cd")
-    joined = missing.join(leads, "lead").join(master, "cust_acct_id")
-    return joined.select("cust_acct_id", "cust_acct_name", "lead", F.col("__lead_name").alias("lead_name"),
-                         "dmem_prio", "dmem_pref", "phs_340b_id", "sales_curmth", "hrsa_start_date",
-                         "hrsa_term_date", "national_grp_cd").distinct()
+    active = t.accounts.where(is_active()).select("cust_acct_id", "phs_340b_id", "sales_curmth", "hrsa_start_date", "hrsa_term_date")
+    accounts = active.join(t.accounts.select("cust_acct_id", "cust_acct_name", "national_grp_cd"), "cust_acct_id")
+    return missing_pairs(t, "PHS", accounts, t.leads.select("lead", "lead_name", "dmem_prio", "dmem_pref")).select(
+        "cust_acct_id", "cust_acct_name", "lead", "lead_name", "dmem_prio", "dmem_pref", "phs_340b_id", "sales_curmth",
+        "hrsa_start_date", "hrsa_term_date", "national_grp_cd")
 
 
 def requested_codes(t) -> DataFrame:

@@ -40,7 +40,7 @@ def test_repeats_stay_in_the_report_and_not_in_the_submission(tables):
     assert wac == {("3", "10", "ten"): 1, ("3", "10", "ten too"): 1}
 
 
-@pytest.mark.parametrize("report", ["missing_phs_contracts", "missing_wac_contracts", "wac_submission"])
+@pytest.mark.parametrize("report", ["missing_phs_contracts", "missing_wac_contracts", "phs_submission", "wac_submission"])
 def test_pairs_are_not_shuffled(tables, report):
     plan = getattr(contracts, report)(tables)._jdf.queryExecution().executedPlan().toString().splitlines()
     last_join = next(i for i, line in enumerate(plan) if "Join" in line)
