@@ -262,20 +262,26 @@ def missing_phs_contracts(t) -> DataFrame:
 def missing_contract_trend(t) -> DataFrame:
     """Per programme and calendar month, how many expected pairs had been loaded by the month's end, and how many had not.
 
-    A pair counts from the month in which it was first loaded.  Pairs are
-    counted by that month first, so what is summed up over time has one row per
-    month.
+    A pair counts from the month in which it was first loaded.  All pairs are
+    counted by kind of account and only held ones one by one, so the work grows
+    with accounts and holdings.
     """
     month = lambda loaded_at: F.trunc(utc_day_text(loaded_at).cast("date"), "month")
-    pairs = [t.derived(f"expected_{p.lower()}_pairs", build).select(F.lit(p).alias("program"), "cust_acct_id", "lead").distinct()
-             for p, build in (("WAC", expected_wac_pairs), ("PHS", expected_phs_pairs))]
     first = _held_rows(t, "loaded_at").groupBy("cust_acct_id", F.col("cntrct_lead_id").alias("lead")).agg(month(F.min("loaded_at")).alias("month"))
-    counted = pairs[0].unionByName(pairs[1]).join(first, ["cust_acct_id", "lead"], "left").groupBy("program", "month").agg(F.count(F.lit(1)).alias("pairs"))
-    calendar = t.holdings.select(month("loaded_at").alias("month"), F.explode(F.array(F.lit("WAC"), F.lit("PHS"))).alias("program")).distinct()
-    both = calendar.join(counted, ["program", "month"], "full_outer").withColumn("pairs", F.coalesce("pairs", F.lit(0)))
+    both = t.holdings.select(month("loaded_at").alias("month"), F.explode(F.array(F.lit("WAC"), F.lit("PHS"))).alias("program")).distinct() \
+        .select("program", "month", F.lit(0).alias("expected"), F.lit(0).alias("held"))
+    for name in ("WAC", "PHS"):
+        kinds = account_kinds(t, name)
+        leads = leads_by_kind(t, name, kinds)
+        expected = kinds.groupBy("kind").agg(F.count(F.lit(1)).alias("accounts")).join(leads, "kind") \
+            .select(F.lit(name).alias("program"), F.lit(None).cast("date").alias("month"), F.col("accounts").alias("expected"), F.lit(0).alias("held"))
+        held = first.join(kinds, "cust_acct_id").join(leads, ["kind", "lead"]) \
+            .select(F.lit(name).alias("program"), "month", F.lit(0).alias("expected"), F.lit(1).alias("held"))
+        both = both.unionByName(expected).unionByName(held.where("month is not null"))
+    both = both.groupBy("program", "month").agg(F.sum("expected").alias("expected"), F.sum("held").alias("held"))
     program = Window.partitionBy("program")
-    held = F.sum(F.when(F.col("month").isNotNull(), F.col("pairs")).otherwise(0)).over(program.orderBy("month"))
-    return both.select("program", "month", F.sum("pairs").over(program).alias("expected_pairs"), held.alias("held_pairs")) \
+    return both.select("program", "month", F.sum("expected").over(program).alias("expected_pairs"),
+                       F.sum("held").over(program.orderBy("month")).alias("held_pairs")) \
         .where("month is not null").withColumn("missing_pairs", F.col("expected_pairs") - F.col("held_pairs"))
 
 

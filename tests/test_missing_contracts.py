@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -45,3 +46,12 @@ def test_pairs_are_not_shuffled(tables, report):
     plan = getattr(contracts, report)(tables)._jdf.queryExecution().executedPlan().toString().splitlines()
     last_join = next(i for i, line in enumerate(plan) if "Join" in line)
     assert "kind" in plan[last_join] and not any("Exchange" in line for line in plan[:last_join])
+
+
+def test_trend_counts_pairs_without_dealing_them_out(tables):
+    holdings = tables.holdings.selectExpr("*", "timestamp'2024-02-03 00:00:00' as loaded_at")
+    trend = contracts.missing_contract_trend(tables.with_tables(holdings=holdings))
+    # PHS: accounts 1 and 2 with leads 10 and 11; account 1 holds 11. WAC: account 3 with leads 10 and 12; it holds 12.
+    assert {(r.program, str(r.month), r.expected_pairs, r.held_pairs, r.missing_pairs) for r in trend.collect()} \
+        == {("PHS", "2024-02-01", 4, 1, 3), ("WAC", "2024-02-01", 2, 1, 1)}
+    assert not re.search(r"hashpartitioning\(cust_acct_id#\d+, lead#", trend._jdf.queryExecution().executedPlan().toString())
