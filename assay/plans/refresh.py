@@ -8,9 +8,10 @@ view of the same name.
 Reports are grouped in levels.  A report reads only the source tables, the
 written master and reports of earlier levels, so the reports of one level are
 submitted as concurrent Spark jobs (``parallel_jobs`` at a time).  Reports
-that others build on (held contracts, expected pairs, missing contracts) are
-handed to the next levels as the tables just written, so the joins behind
-them run once per refresh instead of once per report that needs them.  The
+that others build on (held contracts, eligible leads) are handed to the next
+levels as the tables just written, so the joins behind them run once per
+refresh instead of once per report that needs them.  Account-lead pairs are
+made anew where they are needed, as reading them back would shuffle them.  The
 result is one row per report with its location and the row count read back
 from the written table.
 """
@@ -97,8 +98,7 @@ LEVELS = {
     "adhoc_submission": 4,
 }
 # Reports that later levels read back as tables.
-SHARED = {"held_contracts", "program_account_list", "eligible_leads", "expected_wac_pairs", "expected_phs_pairs",
-          "missing_wac_contracts", "missing_phs_contracts", "wac_submission"}
+SHARED = {"held_contracts", "program_account_list", "eligible_leads", "wac_submission"}
 CODING = ("apply_programme_coding", "completed_coding_lookup")
 
 
