@@ -33,18 +33,16 @@ def _encode(strings: list[str], vocab: dict[str, int]):
     width = int(lengths.max()) if n else 0
     codes = np.full((n, max(width, 1)), -1, dtype=np.int32)
     ranks = np.zeros((n, max(width, 1)), dtype=np.int32)
-    counts = np.zeros((n, len(vocab) + 1), dtype=np.int32)
-    for i, s in enumerate(strings):
-        seen: dict[int, int] = {}
-        for p, ch in enumerate(s):
-            c = vocab[ch]
-            r = seen.get(c, 0) + 1
-            seen[c] = r
-            codes[i, p] = c
-            ranks[i, p] = r
-        for c, r in seen.items():
-            counts[i, c] = r
-    return codes, ranks, counts, lengths
+    rows = np.repeat(np.arange(n), lengths)
+    positions = np.arange(len(rows)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    symbols = np.fromiter((vocab[ch] for s in strings for ch in s), dtype=np.int64, count=len(rows))
+    codes[rows, positions] = symbols
+    held = rows * (len(vocab) + 1) + symbols
+    by_symbol = np.argsort(held, kind="stable")  # a string's occurrences of one symbol side by side, in order
+    counts = np.bincount(held, minlength=n * (len(vocab) + 1)).astype(np.int32)
+    runs = counts[counts > 0]
+    ranks[rows[by_symbol], positions[by_symbol]] = np.arange(len(rows)) - np.repeat(np.cumsum(runs) - runs, runs) + 1
+    return codes, ranks, counts.reshape(n, len(vocab) + 1), lengths
 
 
 def _vocab(*lists: list[str]) -> dict[str, int]:

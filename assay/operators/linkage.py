@@ -4,7 +4,8 @@
 names are hashed into blocks of bounded size, every (left block, right block)
 combination becomes one group of ``applyInPandas``, which scores the block
 pair as a numpy matrix and emits only each left name's best right name in
-that block.  A final partial aggregate keeps the best over all blocks.  Rows
+that block.  A final partial aggregate keeps the best over all blocks.  Names
+that occur on both sides are joined instead of scored.  Rows
 shuffled grow as n*m/block, memory per task stays bounded by the block size.
 
 ``blocked_matches`` scores only pairs that share a token; the names of a very
@@ -30,6 +31,8 @@ from assay.functions.text import tokens
 DEFAULT_BLOCK = 1024
 # Tasks that share the block pairs; each scores its pairs one after another.
 MOST_TASKS = 4096
+# Different names score below 1 after rounding unless they are far longer than this.
+LONGEST_EXACT = 100_000
 JACCARD_THRESHOLD = 0.25
 SCORE_THRESHOLD = 0.85
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -46,6 +49,11 @@ def _scored(names: list[str]) -> list[str]:
     return [name.strip(WHITE_SPACE) for name in names]
 
 
+def _scored_form(column: str) -> Column:
+    """The same as a column."""
+    return F.btrim(F.col(column), F.lit(WHITE_SPACE))
+
+
 @F.pandas_udf(DoubleType())
 def name_score(left: pd.Series, right: pd.Series) -> pd.Series:
     """The similarity of each normalised name to the one beside it; null if either is null."""
@@ -68,7 +76,7 @@ def _score_block(pdf: pd.DataFrame) -> pd.DataFrame:
     left = pdf.loc[pdf["side"] == 0, "clean"].tolist()
     right_rows = pdf.loc[pdf["side"] == 1, ["clean", "name"]].sort_values("name", kind="stable")
     if not left or right_rows.empty:
-        return pd.DataFrame({"left_clean": [], "right_clean": [], "right_name": [], "jaro_winkler": []})
+        return pd.DataFrame(columns=["left_clean", "right_clean", "right_name", "jaro_winkler"], dtype=object)
     scores = score_matrix(_scored(left), _scored(right_rows["clean"].tolist()))
     best = scores.argmax(axis=1)  # first maximum = smallest raw right name among ties
     return pd.DataFrame({
@@ -90,7 +98,12 @@ def best_matches(left: DataFrame, left_col: str, right: DataFrame, right_col: st
     rights = distinct_names(right, right_col, "right")
     # Raw right values with the same clean form score alike; only the smallest can win a tie.
     right_reps = rights.groupBy("right_clean").agg(F.min("right_name").alias("right_name"))
-    left_cleans = lefts.select("left_clean").distinct()
+    # A name that the right side has too scores 1 with it and less with all others, so only the rest are compared.
+    same = right_reps.groupBy(_scored_form("right_clean").alias("form")).agg(
+        F.min_by(F.struct("right_name", "right_clean", F.lit(1.0).alias("jaro_winkler")), "right_name").alias("b")) \
+        .where(F.length("form").between(1, LONGEST_EXACT))
+    forms = lefts.select("left_clean").distinct().withColumn("form", _scored_form("left_clean"))
+    left_cleans = forms.join(same, "form", "left_anti")
     n_left_blocks = max(1, math.ceil(left_cleans.count() / block_size))
     n_right_blocks = max(1, math.ceil(right_reps.count() / block_size))
     lb = F.pmod(F.xxhash64("left_clean"), F.lit(n_left_blocks))
@@ -108,7 +121,8 @@ def best_matches(left: DataFrame, left_col: str, right: DataFrame, right_col: st
     per_block = cells.groupBy("lb", "rb").applyInPandas(_score_block, BLOCK_RESULT)
     best = per_block.groupBy("left_clean").agg(
         F.min_by(F.struct("right_name", "right_clean", "jaro_winkler"),
-                 F.struct((-F.col("jaro_winkler")).alias("s"), F.col("right_name").alias("n"))).alias("b"))
+                 F.struct((-F.col("jaro_winkler")).alias("s"), F.col("right_name").alias("n"))).alias("b")) \
+        .unionByName(forms.join(same, "form").select("left_clean", "b"))
     return lefts.join(best, "left_clean").select(
         "left_name", F.col("b.right_name").alias("right_name"), "left_clean",
         F.col("b.right_clean").alias("right_clean"), F.col("b.jaro_winkler").alias("jaro_winkler"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import re
 
+import pandas as pd
 import pytest
 
 from assay import jobs
+from assay.operators import linkage
 from assay.operators.linkage import accept, best_matches, blocked_matches
 from assay.plans.linkage import partner_name_check, read_partner_file
 from assay.sources import Tables
@@ -51,6 +53,17 @@ def test_clean_names_lose_spaces_at_the_ends_alone(spark):
     assert found == {" Acme Clinic\t": ("\nACME clinic!", "acme clinic\t", "\nacme clinic", 1.0), "A\u00a0B": ("ab", "ab", "ab", 1.0)}
 
 
+def test_names_on_both_sides_are_not_compared_with_all_others(spark, monkeypatch):
+    def no_left_names(pdf):
+        assert (pdf["side"] == 1).all()
+        return pd.DataFrame(columns=["left_clean", "right_clean", "right_name", "jaro_winkler"], dtype=object)
+
+    monkeypatch.setattr(linkage, "_score_block", no_left_names)
+    names = spark.createDataFrame([("Acme Clinic",), ("ACME clinic!",), ("Northern Hospital",)], "name string")
+    found = {r.left_name: (r.right_name, r.jaro_winkler) for r in best_matches(names, "name", names, "name").collect()}
+    assert found == {"Acme Clinic": ("ACME clinic!", 1.0), "ACME clinic!": ("ACME clinic!", 1.0), "Northern Hospital": ("Northern Hospital", 1.0)}
+
+
 def test_partner_names_from_a_delivered_file(spark, workdir):
     # Made-up partner file with a quoted line break, a doubled quote and an entry without an id.
     with open(f"{workdir}/partner.csv", "w", encoding="utf-8") as handle:
