@@ -13,6 +13,7 @@ lead side broadcast only after its size is checked.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -352,16 +353,23 @@ def store_main_leads(t, root: str, set_on: dt.date, tie_breaker: bool = False) -
     return changed
 
 
+#: Holdings that one task of the contract coverage sorts and groups, on average.
+HOLDINGS_PER_TASK = 500_000
+
+
 def contract_coverage(t) -> DataFrame:
     """Unbroken periods in which an account was eligible for a lead, with the days until the next one.
 
-    Holdings that overlap or follow each other by a day form one period.
+    Holdings that overlap or follow each other by a day form one period.  All
+    steps keep the rows of an account and lead together, so these are shuffled
+    once, over more tasks the more holdings there are.
     """
     pair = ["cust_acct_id", "cntrct_lead_id"]
     # An open end lies behind every date that can be delivered; Spark's dates go on after the year 9999.
     end = F.coalesce("elig_end", F.date_add(F.lit(OPEN_END).cast("date"), 2))
+    tasks = max(int(t.spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(t.holdings.count() / HOLDINGS_PER_TASK))
     spans = t.holdings.where(F.col("cntrct_lead_id").isNotNull()).select(*pair, "holding_id", "elig_start", end.alias("until")) \
-        .where(F.col("elig_start") <= F.col("until")).distinct()
+        .where(F.col("elig_start") <= F.col("until")).repartition(tasks, *pair).distinct()
     by_start = Window.partitionBy(*pair).orderBy("elig_start", "until", "holding_id")
     reach = F.max("until").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     periods = spans.withColumn("opens", F.coalesce(F.col("elig_start") > F.date_add(reach, 1), F.lit(True)).cast("int")) \

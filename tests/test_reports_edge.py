@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from assay.plans import contracts
 from assay.operators.changes import DuplicateSourceError
 from assay.plans import audits, contracts, roster
 from assay.sources import Tables
@@ -76,3 +77,11 @@ def test_main_lead_two_sources_fail_without_tie_breaker(spark):
     with pytest.raises(DuplicateSourceError):
         contracts.main_lead_assignment(t).collect()
     assert [tuple(r) for r in contracts.main_lead_assignment(t, tie_breaker=True).collect()] == [("1", "178018")]
+
+
+def test_contract_coverage_takes_more_tasks_for_more_holdings(spark, monkeypatch):
+    monkeypatch.setattr(contracts, "HOLDINGS_PER_TASK", 10)
+    holdings = spark.range(400).selectExpr("cast(id % 50 as string) cust_acct_id", "concat('L', id % 2) cntrct_lead_id", "id holding_id",
+                                           "date_add(date'2024-01-01', cast(id as int)) elig_start", "date_add(date'2024-01-01', cast(id as int)) elig_end")
+    periods = contracts.contract_coverage(Tables(spark, overrides={"holdings": holdings}))
+    assert periods.count() == 400 and periods.rdd.getNumPartitions() == 40
