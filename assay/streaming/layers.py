@@ -59,8 +59,8 @@ def load_silver(spark: SparkSession, bronze_path: str, silver_path: str, quarant
             *[F.count_if(F.array_contains("dq_details", rule.name)).alias(rule.name) for rule in rules]))
         invalid.drop("record_load_time").withColumns(ids).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         valid, _ = split_valid(checked)
-        rows = dedupe(valid, BUSINESS_COLUMNS, ORDER_COLUMNS, ORDER_COLUMNS) \
-            .withColumn("row_key", row_key(BUSINESS_COLUMNS))
+        # By the key alone, so rows are shuffled once, both for this and for the join with earlier batches.
+        rows = dedupe(valid.withColumn("row_key", row_key(BUSINESS_COLUMNS)), ["row_key"], ORDER_COLUMNS, [*BUSINESS_COLUMNS, *ORDER_COLUMNS])
         if path_exists(session, silver_path):
             seen = session.read.parquet(silver_path).where(F.col("batch_id") != batch_id).select("row_key")
             rows = rows.join(seen, "row_key", "left_anti")
