@@ -66,6 +66,13 @@ def test_ingest_rerun_and_new_file(spark, workdir):
     assert audit.count() == 2 and audit.where(F.col("execution_status") == "succeeded").count() == 2
 
 
+def test_many_small_files_are_loaded_in_one_batch(spark, workdir):
+    for n in range(70):
+        write_file(f"{workdir}/landing", f"acct_feed/{n}.csv", [line(2, "I", f"{n:06}", "Alpha", "2024-01-01")], 1_700_000_000 + n)
+    ingest_files(spark, f"{workdir}/landing", f"{workdir}/bronze", f"{workdir}/ckpt", SCHEMA, "job", "run-1", max_bytes_per_trigger=1 << 20)
+    assert read_bronze(spark, f"{workdir}/bronze").select(F.count("*"), F.count_distinct("batch_id")).first() == (70, 1)
+
+
 def test_silver_then_gold(spark, workdir):
     landing, bronze = f"{workdir}/landing", f"{workdir}/bronze"
     write_file(landing, "f/1.csv", [line(2, "I", "000001", "Alpha", "2024-01-01"),
