@@ -18,18 +18,19 @@ looked up by a join.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from assay.llm.words import settle, word_list
+from assay.llm.words import settle
 from assay.session import scratch_dir
 
 DEPTH = 5
@@ -41,39 +42,57 @@ LEAST_GAIN = 3.0
 CHUNK, LOOKED_UP, HELD = 1 << 20, 1 << 24, 1 << 21
 #: No word has white space, so the mark that ends each text can't be taken for one.
 END = b"\n"
-_START = b"\0" * (DEPTH - 1) + b" "
+_START = "\0" * (DEPTH - 1) + " "
+#: Texts whose characters are added up at once at most (their number takes 16 bits), and rows handed on at once.
+TEXTS, ROWS = 1 << 16, 1 << 16
 
 
 def _low(size: int) -> np.uint64:
     return np.uint64((1 << 8 * size) - 1)
 
 
-def windows(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Each character with the ``DEPTH`` before it, as one number, over all texts; and where each text begins."""
-    streams = [_START + b" ".join(words) + END for words in texts]
-    codes = np.frombuffer(b"".join(streams), dtype=np.uint8)
-    lengths = np.array([len(s) for s in streams])
-    packed = np.zeros(len(codes) - DEPTH, dtype=np.uint64)
-    for i in range(DEPTH + 1):
-        packed = (packed << np.uint64(8)) | codes[i: len(packed) + i]
-    begins = np.concatenate(([0], np.cumsum(lengths)[:-1]))
+def read_words(texts: pa.Array) -> pa.Array:
+    """The words of each text, A-Z in lower case; null for null and blank texts."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(pc.binary_length(trimmed), 0), pa.scalar(None, trimmed.type), trimmed))
+
+
+def windows(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each character with the ``DEPTH`` before it, as one number, over all texts; and how many each text has."""
+    texts = pc.fill_null(pc.binary_join(words, " "), "")
+    streams = pc.binary_join_element_wise(_START, texts, END.decode(), "")
+    lengths = pc.binary_length(streams).to_numpy(zero_copy_only=False).astype(np.int64)
+    codes = np.zeros(lengths.sum() + 7 - DEPTH, dtype=np.uint8)  # so that 8 bytes can be read from every place
+    codes[: lengths.sum()] = np.frombuffer(streams.buffers()[-1], dtype=np.uint8, count=lengths.sum())
+    packed = np.ndarray(lengths.sum() - DEPTH, ">u8", codes, strides=(1,)).astype(np.uint64) >> np.uint64(8 * (7 - DEPTH))
     inside = np.ones(len(packed), dtype=bool)
     for back in range(1, DEPTH + 1):  # windows that reach over from one text into the next
-        inside[begins[1:] - back] = False
-    return packed[inside], begins - DEPTH * np.arange(len(streams))
+        inside[np.cumsum(lengths)[:-1] - back] = False
+    return packed[inside], lengths - DEPTH
+
 
+def pieces(texts: pa.Array) -> Iterator[slice]:
+    """Where to cut the texts into pieces of about ``CHUNK`` characters and at most ``TEXTS`` texts."""
+    reached = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    start = before = 0
+    while start < len(texts):
+        end = min(int(np.searchsorted(reached, before + CHUNK)) + 1, start + TEXTS, len(texts))
+        yield slice(start, end)
+        start, before = end, reached[end - 1]
 
-def chunks(texts: Iterable[str | None]) -> Iterator[list[list[bytes]]]:
-    """The word lists of the texts, about ``CHUNK`` characters at a time."""
-    held, size = [], 0
-    for text in texts:
-        held.append(word_list(text))
-        size += len(text or "") + 1
-        if size >= CHUNK:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
+
+def add_up(words: pa.Array, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The sum of each text's windows, of which ``keys`` has every one, in order.
+
+    Sorted together with the number of their text, equal windows are looked up once.
+    """
+    seen, lengths = windows(words)
+    seen = np.sort(seen << np.uint64(16) | np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths))
+    text = (seen & np.uint64(TEXTS - 1)).astype(np.int64)
+    seen >>= np.uint64(16)
+    first = np.flatnonzero(np.append(True, seen[1:] != seen[:-1]))
+    found = values[np.searchsorted(keys, seen[first])]
+    return np.bincount(text, np.repeat(found, np.diff(np.append(first, len(seen)))), minlength=len(lengths))
 
 
 def _written(rows: DataFrame, name: str) -> DataFrame:
@@ -83,6 +102,18 @@ def _written(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(folder)
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files go as soon as the table that they were for is written, instead of piling up until the driver collects garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 @contextmanager
 def in_chunks(docs: DataFrame, learned_from: Column) -> Iterator[DataFrame]:
     """``(row, chunk, learned, doc_id, text)``, written once: neighbouring rows share a chunk of about ``LOOKED_UP`` bytes.
@@ -117,39 +148,47 @@ def count_corpus(texts: DataFrame) -> DataFrame:
     One of ``string`` and ``word`` is null.  Windows are counted by chunk, and
     those of other texts come with 0.
     """
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, strings, times, current = Counter(), [], [], None
+    schema = pa.schema([("chunk", pa.int64()), ("string", pa.int64()), ("word", pa.binary()), ("n", pa.int64())])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, strings, times, current = [], [], [], None
 
-        def string_rows() -> pd.DataFrame:
+        def string_rows() -> Iterator[pa.RecordBatch]:
             keys, place = np.unique(np.concatenate(strings), return_inverse=True)
             n = np.bincount(place, np.concatenate(times)).astype(np.int64)
-            return pd.DataFrame({"chunk": current, "string": pd.array(keys.astype(np.int64), "Int64"), "word": None, "n": n})
+            return pa.table([pa.repeat(current, len(keys)), keys.astype(np.int64), pa.nulls(len(keys), pa.binary()), n], schema=schema).to_batches(ROWS)
 
-        def word_rows() -> pd.DataFrame:
-            return pd.DataFrame({"chunk": -1, "string": pd.array([None] * len(words), "Int64"), "word": list(words), "n": list(words.values())})
+        def word_rows() -> Iterator[pa.RecordBatch]:
+            found = pa.concat_tables(words).group_by("word", use_threads=False).aggregate([("n", "sum")])
+            return pa.table([pa.repeat(-1, len(found)), pa.nulls(len(found), pa.int64()), found["word"], found["n_sum"]], schema=schema).to_batches(ROWS)
 
         for batch in batches:
-            for (chunk, learned), rows in batch.groupby(["chunk", "learned"]):
+            for chunk in batch["chunk"].unique():
                 if chunk != current and strings:
-                    yield string_rows()
+                    yield from string_rows()
                     strings, times = [], []
                 current = chunk
-                for texts in chunks(rows["text"]):
-                    keys, n = np.unique(windows(texts)[0], return_counts=True)
-                    strings.append(keys)
-                    times.append(n * int(learned))
+                inside = batch.filter(pc.equal(batch["chunk"], chunk))
+                for learned in inside["learned"].unique().to_pylist():
+                    texts = inside.filter(pc.equal(inside["learned"], learned))["text"]
+                    lists = read_words(texts)
+                    for piece in pieces(texts):
+                        keys, n = np.unique(windows(lists[piece])[0], return_counts=True)
+                        strings.append(keys)
+                        times.append(n * int(learned))
                     if learned:
-                        for text in texts:
-                            words.update(text)
-                        words[END] += len(texts)
-                if len(words) > HELD:
-                    yield word_rows()
-                    words = Counter()
+                        kinds, n = lists.flatten().cast(pa.binary()).value_counts().flatten()
+                        words.append(pa.table({"word": kinds, "n": n}))
+                        words.append(pa.table({"word": pa.array([END]), "n": pa.array([len(texts)])}))
+                if sum(map(len, words)) > HELD:
+                    yield from word_rows()
+                    words = []
         if strings:
-            yield string_rows()
-        yield word_rows()
+            yield from string_rows()
+        if words:
+            yield from word_rows()
 
-    return texts.select("chunk", "learned", "text").mapInPandas(counted, "chunk long, string long, word binary, n long")
+    return texts.select("chunk", "learned", "text").mapInArrow(counted, "chunk long, string long, word binary, n long")
 
 
 def grow(strings: DataFrame, least_gain: float = LEAST_GAIN) -> DataFrame:
@@ -190,7 +229,7 @@ def score(docs: DataFrame, learned_from: Column) -> DataFrame:
     the end token alone.  Repeated rows are scored each.  Without training rows
     every character is equally likely.  An empty table gives an empty result.
     """
-    with in_chunks(docs, learned_from) as texts:
+    with _shuffles_freed(docs.sparkSession), in_chunks(docs, learned_from) as texts:
         return _score(texts)
 
 
@@ -199,29 +238,29 @@ def _score(texts: DataFrame) -> DataFrame:
     counts = _written(count_corpus(texts), "counts")
     words = settle(counts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")))
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.where(F.col("n") >= tokens * LEAST_WORD).toArrow().to_pandas() if tokens else pd.DataFrame({"word": [], "n": []})
-    shared = spark.sparkContext.broadcast({bytes(w): float(np.log10(n + 1)) for w, n in zip(common.word, common.n)})
+    common = words.where(F.col("n") >= tokens * LEAST_WORD).select(F.col("word").cast("binary"), F.log10(F.col("n") + 1).alias("log")).toPandas()
+    shared = spark.sparkContext.broadcast((list(map(bytes, common["word"])), common["log"].to_numpy(np.float64)))
     strings = counts.where("string is not null")
     worth = strings.select("chunk", "string").join(grow(strings).select("string", F.log10("p").cast("float").alias("log")), "string")
 
-    def scored(rows: pd.DataFrame, worth: pd.DataFrame) -> pd.DataFrame:
-        logs, worth = shared.value, worth.sort_values("string")
-        keys, values = worth["string"].to_numpy(np.uint64), worth["log"].to_numpy(np.float64)
-        found, at = [], 0
-        for part in chunks(rows["text"]):
-            own = rows.iloc[at: at + len(part)]
-            at += len(part)
-            known = [[logs[w] for w in text if w in logs] for text in part]
-            seen, begins = windows(part)
-            found.append(pd.DataFrame({"row": own["row"], "doc_id": own["doc_id"], "n_tokens": [len(t) + 1 for t in part],
-                                       "n_common": [len(k) for k in known], "common": [float(sum(k)) for k in known],
-                                       "score": np.add.reduceat(values[np.searchsorted(keys, seen)], begins),
-                                       "rare": [[w for w in text if w not in logs] for text in part]}))
-        return pd.concat(found)
+    def scored(rows: pa.Table, worth: pa.Table) -> pa.Table:
+        texts, strings = rows["text"].combine_chunks(), worth["string"].to_numpy()
+        order = np.argsort(strings)
+        keys, values = strings[order].astype(np.uint64), worth["log"].to_numpy()[order].astype(np.float64)
+        lists = read_words(texts)
+        n_words = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        text, flat = np.repeat(np.arange(len(texts)), n_words), lists.flatten().cast(pa.binary())
+        place = pc.fill_null(pc.index_in(flat, pa.array(shared.value[0], pa.binary())), -1).to_numpy(zero_copy_only=False)
+        known = place >= 0
+        n_common = np.bincount(text[known], minlength=len(texts))
+        rare = pa.ListArray.from_arrays(np.append(0, np.cumsum(n_words - n_common)).astype(np.int32), flat.filter(pa.array(~known)))
+        return pa.table({"row": rows["row"], "doc_id": rows["doc_id"], "n_tokens": n_words.astype(np.int64) + 1, "n_common": n_common,
+                         "common": np.bincount(text[known], shared.value[1][place[known]], minlength=len(texts)).astype(np.float64),
+                         "score": np.concatenate([add_up(lists[piece], keys, values) for piece in pieces(texts)]), "rare": rare})
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     read = _written(texts.select("chunk", "row", "doc_id", "text").groupBy("chunk").cogroup(worth.groupBy("chunk"))
-                    .applyInPandas(scored, f"row long, doc_id {kind}, n_tokens long, n_common long, common double, score double, rare array<binary>"), "scored")
+                    .applyInArrow(scored, f"row long, doc_id {kind}, n_tokens long, n_common long, common double, score double, rare array<binary>"), "scored")
     # The end token is known if any text was learned from.
     ends = words.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     looked_up = read.select("row", F.explode("rare").alias("word")).join(words, "word") \

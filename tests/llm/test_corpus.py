@@ -4,9 +4,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from assay.llm import chat, language, mixing, quality, resharding, suffix_model
+from assay.llm.words import word_list
 
 DOCS = "doc_id long, text string, source string, size string"
 
@@ -125,3 +127,17 @@ def test_rare_strings_count_however_large_the_corpus(spark):
         .union(spark.createDataFrame([(i, "zyxwv") for i in (1000, 1001, 1002)], "doc_id long, text string"))
     got = {r.doc_id: r.score for r in suffix_model.score(docs, F.col("doc_id") != 1002).where("doc_id >= 1000").collect()}
     assert got[1002] > -9
+
+
+def test_windows_are_added_up_by_text():
+    # Made-up texts with odd white space, and more blank ones than are added up at once.
+    texts = pa.array([" The\x0bcat  s\x1fat\n", None, "\u00c4\u00a0B", "\0", *[""] * (suffix_model.TEXTS + 5), "the cat"])
+    words = suffix_model.read_words(texts)
+    assert [[w.encode() for w in text or []] for text in words.to_pylist()] == [word_list(t) for t in texts.to_pylist()]
+    cuts = list(suffix_model.pieces(texts))
+    assert len(cuts) == 2 and [i for cut in cuts for i in range(len(texts))[cut]] == list(range(len(texts)))
+    keys = np.unique(suffix_model.windows(words)[0])
+    got = np.concatenate([suffix_model.add_up(words[cut], keys, np.log(keys)) for cut in cuts])
+    for i in (0, 1, 2, 3, 9, len(texts) - 1):
+        stream = b"\0\0\0\0 " + b" ".join(word_list(texts[i].as_py())) + b"\n"
+        assert math.isclose(got[i], sum(math.log(int.from_bytes(stream[at: at + 6])) for at in range(len(stream) - 5)))
