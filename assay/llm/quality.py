@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from assay.llm.calibration import Adam, fit_temperature
 from assay.llm.words import draw, join_small, settle, word_list
+from assay.session import limit_batches
 
 #: Rows of the word-vector table, which words and shapes are hashed to, and length of a vector.
 ROWS, LENGTH = 1 << 15, 32
@@ -143,6 +144,7 @@ def score(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000) -> Da
     an empty table gives an empty result.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     drawn = settle(draw(labels.where("label is not null").select(F.col("doc_id").alias("labelled"), F.col("label").cast("int")), most_labelled))
     sample = settle(join_small(docs.select("doc_id", "text"), drawn, F.col("doc_id") == F.col("labelled")).select("text", "label"))
     table = spark.sparkContext.broadcast(learn_vectors(sample))

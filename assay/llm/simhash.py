@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from assay.llm.buckets import meet
 from assay.llm.components import connected_components
 from assay.llm.words import join_small, settle, word_list
+from assay.session import limit_batches
 
 #: Fingerprints of one index entry that a task compares with each other at once.
 BLOCK = 1024
@@ -112,6 +113,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     texts share the fingerprint 0 and are linked like any other; repeated rows
     stay; an empty table gives an empty result.
     """
+    limit_batches(docs.sparkSession)
     marked = settle(docs.select("doc_id", _mark(shingle_words)("text").alias("fingerprint")))
     distinct = settle(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     found = connected_components(link_fingerprints(distinct.select("fingerprint", F.col("fingerprint").alias("id")), distance))

@@ -3,8 +3,11 @@
 import random
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
 
-from assay.llm import components, decontamination, lattice, repeats, simhash
+from assay.llm import components, decontamination, lattice, quality, repeats, simhash
+from assay.session import limit_batches
 
 DOCS = "doc_id long, text string, source string, n string"
 
@@ -127,3 +130,18 @@ def test_benchmark_items_are_found_and_clean_documents_left(spark):
     found = decontamination.contaminated(docs, items).collect()
     assert sorted((r.doc_id, r.item_id, r.start, r.similarity) for r in found) == [(1, 1, 50, 1.0), (5, 2, 0, 1.0)]
     assert sorted(r.doc_id for r in decontamination.without_items(docs, items).collect()) == [2, 3, 4]
+
+
+def test_whole_texts_reach_python_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    docs = spark.range(2500).coalesce(1).selectExpr("id as doc_id", "string(id) as text")
+    batch_size = F.pandas_udf(lambda texts: pd.Series([len(texts)] * len(texts)), "long")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, label int")
+    for function in (lambda: simhash.near_duplicates(docs), lambda: quality.score(docs, labels)):
+        spark.conf.unset(setting)
+        function()
+        assert docs.select(batch_size("text").alias("n")).agg(F.max("n")).first()[0] == 1000
+    spark.conf.set(setting, "10")
+    limit_batches(spark)
+    assert spark.conf.get(setting) == "10"
+    spark.conf.unset(setting)
