@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from assay.streaming.audit import LISTING_TASKS, drain
 from assay.streaming.landing import active_snapshot, delivery_states, ingest_files, ingest_snapshots, read_bronze
 from assay.sources.versions import read_current
 from assay.streaming.layers import gold_table, load_gold, load_history, load_silver
@@ -228,3 +229,18 @@ def test_malformed_snapshot_lines_are_kept_and_counted(spark, workdir):
                              "job", "run-1", relative_to=landing)
     assert (audit.source_count, audit.target_count, audit.details) == (2, 1, {"malformed": 1})
     assert "000002" in spark.read.parquet(f"{workdir}/bronze_malformed").first()._corrupt_record
+
+
+def test_many_files_are_listed_by_few_tasks(spark, workdir):
+    for n in range(40):
+        write_file(workdir, f"landing/{n}/f.csv", [line(n, "I", f"A{n}", "Acme", "2024-01-01")], 1_700_000_000 + n)
+    tasks, lines, before = [], [], spark.conf.get(LISTING_TASKS)
+
+    def write(batch, batch_id):
+        tasks.append(int(batch.sparkSession.conf.get(LISTING_TASKS)))
+        lines.append(batch.count())
+
+    files = spark.readStream.schema(SCHEMA).option("header", True).option("recursiveFileLookup", True).csv(f"{workdir}/landing")
+    drain(files, write, f"{workdir}/checkpoint")
+    assert sum(lines) == 40 and max(tasks) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(LISTING_TASKS) == before
